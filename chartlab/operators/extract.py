@@ -33,7 +33,7 @@ def with_entry_fields(rows: DataFrame) -> DataFrame:
 
 
 def keep_rule() -> Column:
-    return (F.col("rank").isNotNull() & (F.col("rank") != 0)
+    return ((F.col("row_pos") > 0) & F.col("rank").isNotNull() & (F.col("rank") != 0)
             & F.col("title").isNotNull() & (F.col("title") != "")
             & F.col("raw_artist").isNotNull())
 
@@ -60,39 +60,34 @@ def artist_credit_clean(entries: DataFrame) -> DataFrame:
         "raw_artist", clean_artist(F.col("raw_artist")).alias("artist"))
 
 
-def chart_row_quarantine(pages: DataFrame, rows: DataFrame) -> DataFrame:
+def chart_row_quarantine(rows: DataFrame) -> DataFrame:
     """Every chart row that extraction rejects, with the first reason that applies, plus one
     row_pos 0 row for each page without html ('no_html') or without chart rows ('no_rows')."""
     r = with_entry_fields(rows)
-    reason = (F.when(F.col("rank_text").isNull() | ~F.col("rank_text").rlike(ASCII_DIGITS)
-                     | F.col("rank").isNull(), "bad_rank")
+    reason = (F.when(F.col("row_pos") == 0,
+                     F.when(F.col("rows_found").isNull(), "no_html").when(F.col("rows_found") == 0, "no_rows"))
+              .when(F.col("rank_text").isNull() | ~F.col("rank_text").rlike(ASCII_DIGITS)
+                    | F.col("rank").isNull(), "bad_rank")
               .when(F.col("rank") == 0, "zero_rank")
               .when(F.col("title").isNull() | (F.col("title") == ""), "no_title")
               .when(F.col("raw_artist").isNull(), "no_artist"))
-    rejected = (r.filter(~keep_rule())
-                .select("page_id", "row_pos", reason.alias("reason"), "rank_text", "title", "raw_artist"))
-    found = rows.select("page_id").distinct()
-    empty = (pages.select("page_id", "html").join(found, "page_id", "left_anti")
-             .select("page_id", F.lit(0).alias("row_pos"),
-                     F.when(F.col("html").isNull(), "no_html").otherwise("no_rows").alias("reason"),
-                     F.lit(None).cast("string").alias("rank_text"),
-                     F.lit(None).cast("string").alias("title"),
-                     F.lit(None).cast("string").alias("raw_artist")))
-    return rejected.unionByName(empty)
+    return (r.filter(~keep_rule()).select("page_id", "row_pos", reason.alias("reason"), "rank_text",
+                                          "title", "raw_artist")
+            .filter(F.col("reason").isNotNull()))
 
 
 def chart_page_validation(pages: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per page: status ('no_html', 'no_rows', 'unclosed' or 'ok') and the counts of
-    chart rows found, kept and rejected."""
+    chart rows found, kept and rejected. ``rows`` are the chart rows of ``pages``."""
     per_page = (with_entry_fields(rows).groupBy("page_id")
-                .agg(F.count(F.lit(1)).alias("rows_found"),
+                .agg(F.max("rows_found").alias("found"), F.max("html_closed").alias("closed"),
+                     F.count(F.when(F.col("row_pos") == 0, 1)).alias("markers"),
                      F.count(F.when(keep_rule(), 1)).alias("rows_kept")))
-    html = F.col("html")
-    closed = html.rlike(r"(?i)</html\s*>[\s\x{1c}-\x{1f}]*\z")
-    joined = pages.select("page_id", "url", "html").join(per_page, "page_id", "left")
-    found = F.coalesce(F.col("rows_found"), F.lit(0)).cast("bigint")
-    kept = F.coalesce(F.col("rows_kept"), F.lit(0)).cast("bigint")
-    status = (F.when(html.isNull(), "no_html").when(found == 0, "no_rows")
-              .when(~closed, "unclosed").otherwise("ok"))
-    return joined.select("page_id", "url", status.alias("status"), found.alias("rows_found"),
-                         kept.alias("rows_kept"), (found - kept).alias("rows_rejected"))
+    found = F.coalesce(F.col("found"), F.lit(0)).cast("bigint")
+    kept = F.col("rows_kept").cast("bigint")
+    status = (F.when(F.col("markers") > 0,
+                     F.when(F.col("found").isNull(), "no_html").when(found == 0, "no_rows")
+                     .when(~F.col("closed"), "unclosed").otherwise("ok")))
+    return (pages.select("page_id", "url").join(per_page, "page_id")
+            .select("page_id", "url", status.alias("status"), found.alias("rows_found"),
+                    kept.alias("rows_kept"), (found - kept).alias("rows_rejected")))

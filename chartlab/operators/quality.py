@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.functions.names import fold_key
-from chartlab.sources.responses import (decode_stats, decode_track, distinct_responses,
-                                        is_error_object, latest_responses, parsed_body)
+from chartlab.sources.responses import (distinct_responses, latest_responses, with_outcome,
+                                        with_stats_decoded, with_track_decoded)
 
 
 def referential_check(songs: DataFrame, artists: DataFrame, albums: DataFrame,
@@ -84,19 +84,12 @@ def response_outcomes(track_responses: DataFrame, stats_responses: DataFrame) ->
     """Responses per (source, outcome): empty, invalid, error, hit or miss, the first that
     applies; with distinct keys and the number of re-delivered copies."""
     out = None
-    for source, resp, decode in (("track", track_responses, decode_track),
-                                 ("stats", stats_responses, decode_stats)):
+    for source, resp, decoder in (("track", track_responses, with_track_decoded),
+                                  ("stats", stats_responses, with_stats_decoded)):
         per_id = resp.groupBy("response_id").agg(
             F.count(F.lit(1)).alias("rows"), F.first("title").alias("title"),
             F.first("artist").alias("artist"), F.first("body").alias("body"))
-        body = F.col("body")
-        outcome = (F.when(body.isNull() | body.rlike(r"(?U)\A\s*\z"), "empty")
-                   .when(parsed_body(body).isNull(), "invalid")
-                   .when(is_error_object(parsed_body(body)), "error")
-                   .when(decode(body).isNotNull(), "hit")
-                   .otherwise("miss"))
-        counted = (per_id.select("response_id", "title", "artist", "rows", outcome.alias("outcome"))
-                   .groupBy("outcome")
+        counted = (with_outcome(per_id, decoder).groupBy("outcome")
                    .agg(F.count(F.lit(1)).alias("responses"),
                         F.count_distinct("title", "artist").alias("keys"),
                         F.sum(F.col("rows") - 1).alias("copies"))
@@ -108,7 +101,7 @@ def response_outcomes(track_responses: DataFrame, stats_responses: DataFrame) ->
 
 def album_name_drift(albums: DataFrame, track_responses: DataFrame) -> DataFrame:
     """Stored albums whose name in the latest track responses differs from the stored name."""
-    hits = (latest_responses(track_responses).select(decode_track(F.col("body")).alias("t"))
+    hits = (with_track_decoded(latest_responses(track_responses).select("body"))
             .filter(F.col("t").isNotNull())
             .select(F.col("t.spotify_album_id").alias("spotify_album_id"),
                     F.col("t.album_name").alias("seen_name")))
@@ -130,8 +123,8 @@ def track_refresh_candidates(songs: DataFrame, artists: DataFrame, track_respons
         F.col("spotify_track_popularity").alias("old_popularity"),
         F.col("spotify_duration_ms").alias("old_duration_ms"))
     keyed = enriched.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
-    latest = latest_responses(track_responses).select("title", "artist",
-                                                      decode_track(F.col("body")).alias("t"))
+    latest = with_track_decoded(latest_responses(track_responses).select("title", "artist", "body")) \
+        .select("title", "artist", "t")
     both = keyed.join(latest, ["title", "artist"]).filter(F.col("t").isNotNull()).select(
         "song_id", "old_track_id", F.col("t.spotify_track_id").alias("new_track_id"),
         "old_popularity", F.col("t.spotify_track_popularity").alias("new_popularity"),

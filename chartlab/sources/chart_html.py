@@ -17,11 +17,13 @@ excluded), each stripped of white space, joined with no separator.
 from __future__ import annotations
 
 import re
+import sys
 from html import unescape
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
 ROW_CLASS = "o-chart-results-list-row-container"
@@ -42,8 +44,13 @@ CHART_ROWS = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("near_labels", T.ArrayType(T.StringType())),
     T.StructField("row_labels", T.ArrayType(T.StringType())),
+    T.StructField("rows_found", T.IntegerType()),
+    T.StructField("html_closed", T.BooleanType()),
 ])
 
+# The end of a complete page: a closing html tag, then only white space.
+_CLOSED = re.compile(r"</html\s*>\s*\Z", re.I)
+
 
 # One markup token: a comment, an end or start tag (attributes may quote '>'), a
 # declaration or a processing instruction. Text is whatever lies between tokens.
@@ -166,23 +173,31 @@ def _rows_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for page_id, html in zip(batch["page_id"], batch["html"]):
+            page_id = int(page_id)
             if html is None:
+                out.append((page_id, 0, None, None, None, None, None, None))
                 continue
-            for row in parse_chart_rows(html):
-                out.append((int(page_id),) + row)
+            rows = parse_chart_rows(html)
+            out.append((page_id, 0, None, None, None, None, len(rows), bool(_CLOSED.search(html))))
+            out.extend((page_id,) + row + (None, None) for row in rows)
         yield pd.DataFrame(out, columns=cols)
 
 
 def chart_rows(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """One row per chart row (div with the row class) of every page with html.
+    """One row per chart row (div with the row class) of every page, plus one marker row
+    per page with row_pos 0 whose rows_found is the page's number of chart rows (NULL when
+    the html is NULL) and whose html_closed tells whether the page ends with ``</html>``.
 
     Parsing costs far more than moving a page, so when the scan yields fewer partitions
     than the cluster has cores, pages are spread round-robin first; a large scan already
     has enough partitions and is parsed where it is read.
     """
+    # Ship this module's parser with the task itself, so executors need not have chartlab
+    # installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark = pages.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
-    src = pages.select("page_id", "html").filter("html IS NOT NULL")
+    src = pages.select("page_id", "html")
     if src.rdd.getNumPartitions() < want:
         src = src.repartition(want)
     return src.mapInPandas(_rows_of_pages, CHART_ROWS)

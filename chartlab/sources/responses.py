@@ -1,8 +1,11 @@
 """Decoding stored lookup responses with Spark's VARIANT functions.
 
-Bodies are parsed once with ``try_parse_json`` (NULL for invalid JSON, never an error) and
-fields are read with ``variant_get``. ``schema_of_variant`` tells a JSON integer (BIGINT)
-from a string, a decimal or a boolean, so type rules hold without Python.
+Bodies are parsed once per row with ``try_parse_json`` (NULL for invalid JSON, never an
+error) and fields are read with ``variant_get``. ``schema_of_variant`` tells a JSON integer
+(BIGINT) from a string, a decimal or a boolean, so the type rules hold without Python.
+Decoding runs in stages of separate projections (parse, pick the item, pick its fields,
+type them): Catalyst keeps a projection separate rather than repeat a costly expression,
+so each stage is evaluated once per row.
 """
 
 from __future__ import annotations
@@ -13,92 +16,111 @@ from pyspark.sql import functions as F
 from chartlab.functions.text import ASCII_DIGITS
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_JSON_WS = "' \\t\\n\\r'"
 
+TRACK_FIELDS = ("spotify_track_id", "spotify_track_popularity", "spotify_duration_ms",
+                "spotify_album_id", "album_name", "spotify_explicit", "spotify_release_year")
 
-def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT, or NULL when it is not one complete JSON value.
-
-    The JSON parser stops after the first value, so an object or array must also be the
-    last thing in the body: ``{"a":1} x`` is not valid JSON.
-    """
-    v = F.try_parse_json(body)
-    kind = F.schema_of_variant(v)
-    tail = F.regexp_extract(body, r"(?U)(\S)\s*\z", 1)
-    closes = (F.when(kind.startswith("OBJECT"), tail == "}")
-              .when(kind.startswith("ARRAY"), tail == "]").otherwise(F.lit(True)))
-    return F.when(closes, v)
-
-
-def _get(v: Column, path: str) -> Column:
-    return F.variant_get(v, path, "variant")
 
+def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_v") -> DataFrame:
+    """Adds ``out``: the body as a VARIANT, or NULL unless it is one complete JSON value.
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    The JSON parser stops after the first value, so an object or array must also end the
+    body: ``{"a":1} x`` is not valid JSON.
+    """
+    b = F.col(body)
+    staged = df.withColumns({
+        "_v0": F.try_parse_json(b),
+        "_first": F.substring(F.expr(f"trim(LEADING {_JSON_WS} FROM `{body}`)"), 1, 1),
+        "_last": F.substring(F.expr(f"trim(TRAILING {_JSON_WS} FROM `{body}`)"), -1, 1),
+    })
+    closes = (F.when(F.col("_first") == "{", F.col("_last") == "}")
+              .when(F.col("_first") == "[", F.col("_last") == "]").otherwise(F.lit(True)))
+    return staged.withColumn(out, F.when(closes, F.col("_v0"))).withColumn(
+        "_is_object", F.col(out).isNotNull() & (F.col("_first") == "{")).drop("_v0", "_last", "_first")
 
 
-def _string(v: Column) -> Column:
-    return F.when(_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def _get(v: str | Column, path: str) -> Column:
+    return F.variant_get(F.col(v) if isinstance(v, str) else v, path, "variant")
 
 
-def _integer(v: Column, type_name: str) -> Column:
-    return F.when(_type(v).isin(*_INTEGRAL), F.try_variant_get(v, "$", type_name))
+def _string(v: str) -> Column:
+    c = F.col(v)
+    return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
 
 
-def is_error_object(v: Column) -> Column:
-    """A JSON object with a top-level key 'error' (whatever its value)."""
-    return F.coalesce(_type(v).startswith("OBJECT") & _get(v, "$.error").isNotNull(), F.lit(False))
+def _integer(v: str, type_name: str) -> Column:
+    c = F.col(v)
+    return F.when(F.schema_of_variant(c).isin(*_INTEGRAL), F.try_variant_get(c, "$", type_name))
 
 
-def decode_track(body: Column) -> Column:
-    """A struct of the first search item's attributes, or NULL when it is not a hit.
+def with_track_decoded(df: DataFrame, body: str = "body", out: str = "t") -> DataFrame:
+    """Adds struct ``out`` with the first search item's attributes, NULL when not a hit.
 
     A hit is valid JSON whose first ``tracks.items`` element has a string ``id``. Within a
     hit, a field of the wrong type is NULL: popularity and duration must be JSON integers,
     album id and name strings; explicit is 1 only for JSON true; the release year is the
     first four characters of ``album.release_date`` when they are ASCII digits.
     """
-    v = parsed_body(body)
-    item = _get(v, "$.tracks.items[0]")
-    track_id = _string(_get(item, "$.id"))
-    release = _string(_get(item, "$.album.release_date"))
-    year_text = F.substring(release, 1, 4)
-    explicit = _get(item, "$.explicit")
+    d = with_parsed_body(df, body, "_v").withColumn("_item", _get("_v", "$.tracks.items[0]"))
+    d = d.withColumns({
+        "_id": _get("_item", "$.id"), "_pop": _get("_item", "$.popularity"),
+        "_dur": _get("_item", "$.duration_ms"), "_aid": _get("_item", "$.album.id"),
+        "_aname": _get("_item", "$.album.name"), "_rel": _get("_item", "$.album.release_date"),
+        "_exp": _get("_item", "$.explicit"),
+    })
+    d = d.withColumns({
+        "_tid": _string("_id"), "_release": F.substring(_string("_rel"), 1, 4),
+    })
     fields = F.struct(
-        track_id.alias("spotify_track_id"),
-        _integer(_get(item, "$.popularity"), "int").alias("spotify_track_popularity"),
-        _integer(_get(item, "$.duration_ms"), "bigint").alias("spotify_duration_ms"),
-        _string(_get(item, "$.album.id")).alias("spotify_album_id"),
-        _string(_get(item, "$.album.name")).alias("album_name"),
-        F.when((_type(explicit) == "BOOLEAN") & F.try_variant_get(explicit, "$", "boolean"), 1)
+        F.col("_tid").alias("spotify_track_id"),
+        _integer("_pop", "int").alias("spotify_track_popularity"),
+        _integer("_dur", "bigint").alias("spotify_duration_ms"),
+        _string("_aid").alias("spotify_album_id"),
+        _string("_aname").alias("album_name"),
+        F.when((F.schema_of_variant("_exp") == "BOOLEAN") & F.try_variant_get("_exp", "$", "boolean"), 1)
         .otherwise(0).cast("int").alias("spotify_explicit"),
-        F.when(year_text.rlike(r"\A[0-9]{4}\z"), year_text.cast("int")).alias("spotify_release_year"),
+        F.when(F.col("_release").rlike(r"\A[0-9]{4}\z"), F.col("_release").cast("int"))
+        .alias("spotify_release_year"),
     )
-    return F.when(track_id.isNotNull(), fields)
-
-
-TRACK_FIELDS = ("spotify_track_id", "spotify_track_popularity", "spotify_duration_ms",
-                "spotify_album_id", "album_name", "spotify_explicit", "spotify_release_year")
+    return d.withColumn(out, F.when(F.col("_tid").isNotNull(), fields)).drop(
+        "_v", "_is_object", "_item", "_id", "_pop", "_dur", "_aid", "_aname", "_rel", "_exp", "_tid", "_release")
 
 
-def _count(v: Column) -> Column:
-    as_text = _string(v)
-    from_text = F.when(as_text.rlike(ASCII_DIGITS), as_text.try_cast("bigint"))
-    from_int = F.when(_type(v).isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
+def _count(v: str) -> Column:
+    c = F.col(v)
+    text = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+    from_text = F.when(text.rlike(ASCII_DIGITS), text.try_cast("bigint"))
+    from_int = F.when(F.schema_of_variant(c).isin(*_INTEGRAL), F.try_variant_get(c, "$", "bigint"))
     return F.coalesce(from_text, F.when(from_int >= 0, from_int))
 
 
-def decode_stats(body: Column) -> Column:
-    """A struct (listeners, playcount) when both counts are valid, else NULL.
+def with_stats_decoded(df: DataFrame, body: str = "body", out: str = "s") -> DataFrame:
+    """Adds struct ``out`` (listeners, playcount) when both counts are valid, else NULL.
 
-    A count is a string of ASCII digits or a non-negative JSON integer that fits 64 bits.
+    A count is a string of ASCII digits or a non-negative JSON integer that fits 64 bits;
+    the body must be a JSON object whose ``track`` is an object.
     """
-    v = parsed_body(body)
-    track = _get(v, "$.track")
-    ok_shape = _type(v).startswith("OBJECT") & _type(track).startswith("OBJECT")
-    listeners, playcount = _count(_get(track, "$.listeners")), _count(_get(track, "$.playcount"))
-    return F.when(ok_shape & listeners.isNotNull() & playcount.isNotNull(),
-                  F.struct(listeners.alias("listeners"), playcount.alias("playcount")))
+    d = with_parsed_body(df, body, "_v").withColumn("_track", _get("_v", "$.track"))
+    d = d.withColumns({"_l": _get("_track", "$.listeners"), "_p": _get("_track", "$.playcount"),
+                       "_track_ok": F.schema_of_variant("_track").startswith("OBJECT")})
+    d = d.withColumns({"_lc": _count("_l"), "_pc": _count("_p")})
+    ok = F.col("_is_object") & F.coalesce(F.col("_track_ok"), F.lit(False)) \
+        & F.col("_lc").isNotNull() & F.col("_pc").isNotNull()
+    return d.withColumn(out, F.when(ok, F.struct(F.col("_lc").alias("listeners"),
+                                                 F.col("_pc").alias("playcount")))).drop(
+        "_v", "_is_object", "_track", "_l", "_p", "_track_ok", "_lc", "_pc")
+
+
+def with_outcome(df: DataFrame, decoder, body: str = "body", out: str = "outcome") -> DataFrame:
+    """Adds ``out``: 'empty', 'invalid', 'error', 'hit' or 'miss', the first that applies."""
+    d = decoder(with_parsed_body(df, body, "_oc_v").withColumnRenamed("_is_object", "_oc_obj"), body, "_oc_hit")
+    b = F.col(body)
+    outcome = (F.when(b.isNull() | b.rlike(r"(?U)\A\s*\z"), "empty")
+               .when(F.col("_oc_v").isNull(), "invalid")
+               .when(F.col("_oc_obj") & _get("_oc_v", "$.error").isNotNull(), "error")
+               .when(F.col("_oc_hit").isNotNull(), "hit").otherwise("miss"))
+    return d.withColumn(out, outcome).drop("_oc_v", "_oc_obj", "_oc_hit")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -109,16 +131,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def track_response_decode(responses: DataFrame) -> DataFrame:
     """Every distinct track-search response as a hit with its attributes, or a miss."""
-    d = distinct_responses(responses).select("response_id", "title", "artist",
-                                             decode_track(F.col("body")).alias("t"))
+    d = with_track_decoded(distinct_responses(responses).select("response_id", "title", "artist", "body"))
     return d.select("response_id", "title", "artist", F.col("t").isNotNull().alias("hit"),
                     *[F.col(f"t.{c}").alias(c) for c in TRACK_FIELDS])
 
 
 def stats_response_decode(responses: DataFrame) -> DataFrame:
     """Every distinct statistics response as a hit with listeners and play count, or a miss."""
-    d = distinct_responses(responses).select("response_id", "title", "artist",
-                                             decode_stats(F.col("body")).alias("s"))
+    d = with_stats_decoded(distinct_responses(responses).select("response_id", "title", "artist", "body"))
     return d.select("response_id", "title", "artist", F.col("s").isNotNull().alias("hit"),
                     F.col("s.listeners").alias("listeners"), F.col("s.playcount").alias("playcount"))
 

@@ -12,6 +12,8 @@ earlier loads left behind). One writer per store is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,25 +59,30 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.versions(name)) or name in self.seeds
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current rows of a table, or an empty table of ``schema`` (None without one)."""
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+        """The current rows of a table, or an empty table of ``schema`` (None without one).
+
+        The latest snapshot and the appends after it are read as one Parquet scan; columns
+        that older versions lack (added by a later snapshot) read as NULL.
+        """
         versions = self.versions(name)
         last_replace = max((i for i, v in enumerate(versions) if v[1] == "replace"), default=None)
-        parts: list[DataFrame] = []
         if last_replace is not None:
-            parts.append(self.spark.read.parquet(versions[last_replace][2]))
-            later = versions[last_replace + 1:]
+            paths = [p for _, _, p in versions[last_replace:]]
         else:
-            if name in self.seeds:
-                parts.append(self.spark.read.parquet(self.seeds[name]))
-            later = versions
-        parts.extend(self.spark.read.parquet(path) for _, _, path in later)
-        if not parts:
+            paths = ([self.seeds[name]] if name in self.seeds else []) + [p for _, _, p in versions]
+        if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra, allowMissingColumns=True)
-        return out
+        if len(paths) == 1:
+            return self.spark.read.parquet(paths[0])
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def materialize(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` below this store's folder and read it back: one job, and the result
+        no longer depends on the lineage that produced it."""
+        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def write(self, name: str, df: DataFrame, mode: str = "append") -> str:
         """Commit ``df`` as a new version of ``name``; ``mode`` is 'append' or 'replace'."""
