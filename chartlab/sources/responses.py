@@ -18,6 +18,9 @@ from chartlab.functions.text import ASCII_DIGITS
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _JSON_WS = "' \\t\\n\\r'"
 
+# Raw response rows, as stored.
+RESPONSES_SCHEMA = "response_id bigint, title string, artist string, fetched_at timestamp_ntz, body string"
+
 TRACK_FIELDS = ("spotify_track_id", "spotify_track_popularity", "spotify_duration_ms",
                 "spotify_album_id", "album_name", "spotify_explicit", "spotify_release_year")
 
