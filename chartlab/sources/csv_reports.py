@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n",
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                  "encoding": "UTF-8"}
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# An empty field is NULL and a quoted empty field is ''. The reader maps fields equal to its
+# nullValue to NULL, so nullValue is a character no report holds, and unquoted empty fields
+# come back NULL while "" stays ''.
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "encoding": "UTF-8", "mode": "FAILFAST"}
 
