@@ -41,29 +41,36 @@ def new_song_candidates(entries: DataFrame, songs: DataFrame, artists: DataFrame
     return first_arrivals(new_entries(entries, songs, artists))
 
 
-def name_to_id(artists: DataFrame) -> DataFrame:
-    """(artist, artist_id) with one id per name (the lowest), so lookups cannot fan out."""
+def name_to_id(artists: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """(artist, artist_id) with one id per name (the lowest), so lookups cannot fan out.
+    With ``names`` (a column ``artist``), only those names are looked up."""
+    if names is not None:
+        artists = artists.join(names.select(F.col("artist").alias("name")).distinct(), "name", "left_semi")
     return artists.groupBy(F.col("name").alias("artist")).agg(F.min("artist_id").alias("artist_id"))
 
 
-def artist_get_or_create(candidates: DataFrame, artists: DataFrame) -> DataFrame:
+def artist_get_or_create(candidates: DataFrame, artists: DataFrame, max_rows: int | None = None) -> DataFrame:
     """(artist, artist_id, is_new) for each artist of ``candidates``. Stored names keep their
-    id; other names get new ids after the current maximum, in order of first arrival."""
+    id; other names get new ids after the current maximum, in order of first arrival.
+    ``max_rows`` bounds the number of candidates when it is known (a capped run)."""
     first = candidates.groupBy("artist").agg(F.min(F.struct("page_id", "row_pos")).alias("a"))
-    joined = first.join(name_to_id(artists), "artist", "left")
+    joined = first.join(name_to_id(artists, first), "artist", "left")
     known = joined.filter(F.col("artist_id").isNotNull()).select(
         "artist", "artist_id", F.lit(False).alias("is_new"))
     fresh = (joined.filter(F.col("artist_id").isNull())
              .select("artist", F.col("a.page_id").alias("page_id"), F.col("a.row_pos").alias("row_pos")))
-    fresh = assign_ids(fresh, ["page_id", "row_pos"], next_id_base(artists, "artist_id"), "artist_id")
+    fresh = assign_ids(fresh, ["page_id", "row_pos"], next_id_base(artists, "artist_id"), "artist_id",
+                       max_rows=max_rows)
     return known.unionByName(fresh.select("artist", "artist_id", F.lit(True).alias("is_new")))
 
 
-def songs_to_add(candidates: DataFrame, artist_ids: DataFrame, songs: DataFrame) -> DataFrame:
+def songs_to_add(candidates: DataFrame, artist_ids: DataFrame, songs: DataFrame,
+                 max_rows: int | None = None) -> DataFrame:
     """(song_id, rank, title, artist_id, artist) for each candidate, with new song ids after
     the current maximum in order of first arrival."""
     keyed = candidates.join(artist_ids.select("artist", "artist_id"), "artist")
-    added = assign_ids(keyed, ["page_id", "row_pos"], next_id_base(songs, "song_id"), "song_id")
+    added = assign_ids(keyed, ["page_id", "row_pos"], next_id_base(songs, "song_id"), "song_id",
+                       max_rows=max_rows)
     return added.select("song_id", F.col("rank").cast("int"), "title", "artist_id", "artist")
 
 
@@ -122,20 +129,22 @@ def track_hits(pending: DataFrame, chosen: DataFrame) -> DataFrame:
             .filter(F.col("t").isNotNull()).select("song_id", "t.*"))
 
 
-def album_get_or_create(hits: DataFrame, albums: DataFrame) -> DataFrame:
+def album_get_or_create(hits: DataFrame, albums: DataFrame, max_rows: int | None = None) -> DataFrame:
     """(album_id, spotify_album_id, album_name, is_new) per external album id of ``hits``.
     Stored ids keep their album_id and name; others get new ids, named after the hit of the
     lowest song_id."""
     brought = (hits.filter(F.col("spotify_album_id").isNotNull()).groupBy("spotify_album_id")
                .agg(F.min_by("album_name", "song_id").alias("album_name"), F.min("song_id").alias("first_song")))
-    stored = (albums.filter(F.col("spotify_album_id").isNotNull()).groupBy("spotify_album_id")
+    stored = (albums.join(brought.select("spotify_album_id"), "spotify_album_id", "left_semi")
+              .groupBy("spotify_album_id")
               .agg(F.min_by(F.struct("album_id", "album_name"), "album_id").alias("s")))
     joined = brought.join(stored, "spotify_album_id", "left")
     known = joined.filter(F.col("s").isNotNull()).select(
         F.col("s.album_id").alias("album_id"), "spotify_album_id", F.col("s.album_name").alias("album_name"),
         F.lit(False).alias("is_new"))
     fresh = joined.filter(F.col("s").isNull()).select("spotify_album_id", "album_name", "first_song")
-    fresh = assign_ids(fresh, ["first_song", "spotify_album_id"], next_id_base(albums, "album_id"), "album_id")
+    fresh = assign_ids(fresh, ["first_song", "spotify_album_id"], next_id_base(albums, "album_id"), "album_id",
+                       max_rows=max_rows)
     return known.unionByName(fresh.select("album_id", "spotify_album_id", "album_name",
                                           F.lit(True).alias("is_new")))
 

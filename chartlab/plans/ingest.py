@@ -50,12 +50,12 @@ def ingest_entries(store: TableStore, entries: DataFrame, batch_size: int | None
     """
     store.create_if_absent("artists", ARTISTS)
     store.create_if_absent("songs", SONGS_BASE)
-    songs, artists = store.read("songs"), store.read("artists")
+    songs, artists = store.read("songs", SONGS_BASE), store.read("artists", ARTISTS)
     fresh = load.new_entries(entries, songs, artists)
     if batch_size is not None:
         fresh = fresh.orderBy("page_id", "row_pos").limit(batch_size)
     candidates = load.first_arrivals(fresh).cache()
-    ids = load.artist_get_or_create(candidates, artists).cache()
+    ids = load.artist_get_or_create(candidates, artists, batch_size).cache()
     new_artists = ids.filter("is_new").select("artist_id", F.col("artist").alias("name"))
     artists_added = new_artists.count()
     if artists_added:
@@ -63,14 +63,18 @@ def ingest_entries(store: TableStore, entries: DataFrame, batch_size: int | None
     if not write_songs:
         ids.unpersist()
         return IngestRun(candidates.limit(0), 0, artists_added)
-    artist_ids = load.name_to_id(store.read("artists"))
-    added = store.materialize(load.songs_to_add(candidates, artist_ids, songs), "added_songs")
+    artist_ids = load.name_to_id(store.read("artists", ARTISTS), candidates)
+    added = load.songs_to_add(candidates, artist_ids, songs, batch_size).cache()
     songs_added = added.count()
     if songs_added:
-        store.write("songs", added.select("song_id", "rank", "title", "artist_id"))
+        path = store.write("songs", added.select("song_id", "rank", "title", "artist_id"))
+        result = store.spark.read.schema(SONGS_BASE).parquet(path).join(
+            added.select("song_id", "artist"), "song_id").select("song_id", "rank", "title", "artist_id", "artist")
+    else:
+        result = added
     candidates.unpersist()
     ids.unpersist()
-    return IngestRun(added, songs_added, artists_added)
+    return IngestRun(result, songs_added, artists_added)
 
 
 def run_new_song_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def run_artist_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     candidates = store.materialize(load.new_song_candidates(chart_entries(t.chart_pages), t.songs, t.artists),
                                    "candidates")
-    ids = store.materialize(load.artist_get_or_create(candidates, store.read("artists")), "artist_ids")
+    ids = store.materialize(load.artist_get_or_create(candidates, store.read("artists", ARTISTS)), "artist_ids")
     store.write("artists", ids.filter("is_new").select("artist_id", F.col("artist").alias("name")))
     return ids
 
@@ -118,8 +122,8 @@ def run_chart_ingest_runs(spark: SparkSession, data_dir: str, batch_size: int =
 
 
 def stored_songs_with_artists(store: TableStore) -> DataFrame:
-    return (store.read("songs").select("title", "artist_id", "rank")
-            .join(store.read("artists").select("artist_id", F.col("name").alias("artist")), "artist_id")
+    return (store.read("songs", SONGS_BASE).select("title", "artist_id", "rank")
+            .join(store.read("artists", ARTISTS).select("artist_id", F.col("name").alias("artist")), "artist_id")
             .select("title", "artist", "rank"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.plans.ingest import seeded_store
+from chartlab.schemas import ARTISTS, LASTFM_TRACK_STATS, SONGS, SONGS_BASE
 from chartlab.sources.tables import Tables, table_path
 from chartlab.streaming import jobs
 
@@ -25,21 +26,20 @@ def run_chart_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def added_songs(store, seed_songs: DataFrame) -> DataFrame:
-    return (store.read("songs").join(seed_songs.select("song_id"), "song_id", "left_anti")
-            .join(store.read("artists").select("artist_id", F.col("name").alias("artist")), "artist_id", "left")
+    return (store.read("songs", SONGS_BASE).join(seed_songs.select("song_id"), "song_id", "left_anti")
+            .join(store.read("artists", ARTISTS).select("artist_id", F.col("name").alias("artist")), "artist_id", "left")
             .select("song_id", "rank", "title", "artist_id", "artist"))
 
 
 def run_track_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = seeded_store(spark, data_dir, "track_enrich_stream")
     jobs.stream_track_enrich(store, table_path(data_dir, "track_responses"), f"{store.root}/_checkpoint")
-    from chartlab.operators.load import with_track_columns
-    return with_track_columns(store.read("songs"))
+    return store.read("songs", SONGS)
 
 
 def run_stats_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics rows added over the whole stream."""
     store = seeded_store(spark, data_dir, "stats_enrich_stream")
     jobs.stream_stats_enrich(store, table_path(data_dir, "stats_responses"), f"{store.root}/_checkpoint")
-    return (store.read("lastfm_track_stats")
+    return (store.read("lastfm_track_stats", LASTFM_TRACK_STATS)
             .join(Tables(spark, data_dir).lastfm_track_stats.select("song_id"), "song_id", "left_anti"))

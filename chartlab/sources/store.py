@@ -21,6 +21,10 @@ _MARKER = "_SUCCESS"
 
 
 class TableStore:
+    # After this many appends since the last snapshot, an append writes a new snapshot of
+    # the whole table instead, so reads never have to open an unbounded number of versions.
+    COMPACT_AFTER = 8
+
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -60,10 +64,10 @@ class TableStore:
         return bool(self.versions(name)) or name in self.seeds
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
-        """The current rows of a table, or an empty table of ``schema`` (None without one).
-
-        The latest snapshot and the appends after it are read as one Parquet scan; columns
-        that older versions lack (added by a later snapshot) read as NULL.
+        """The current rows of a table: the latest snapshot and the appends after it, as one
+        Parquet scan. With ``schema`` the files are read with it, with no schema inference,
+        and columns a version lacks read as NULL; an absent table is then empty. Without
+        ``schema`` the versions' schemas are merged, and an absent table is None.
         """
         versions = self.versions(name)
         last_replace = max((i for i, v in enumerate(versions) if v[1] == "replace"), default=None)
@@ -73,6 +77,8 @@ class TableStore:
             paths = ([self.seeds[name]] if name in self.seeds else []) + [p for _, _, p in versions]
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(*paths)
         if len(paths) == 1:
             return self.spark.read.parquet(paths[0])
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
@@ -88,6 +94,13 @@ class TableStore:
         """Commit ``df`` as a new version of ``name``; ``mode`` is 'append' or 'replace'."""
         if mode not in ("append", "replace"):
             raise ValueError(mode)
+        if mode == "append":
+            versions = self.versions(name)
+            since = len(versions) - 1 - max((i for i, v in enumerate(versions) if v[1] == "replace"), default=-1)
+            if since >= self.COMPACT_AFTER:
+                current = self.read(name)
+                df = current.unionByName(df, allowMissingColumns=True)
+                mode = "replace"
         path = f"{self._table_dir(name)}/{self._next_version(name):08d}.{mode}"
         df.write.mode("errorifexists").parquet(path)
         return path
