@@ -47,14 +47,21 @@ def run_chart_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_positions_of(pages: DataFrame) -> DataFrame:
-    chosen = history.latest_pages(pages, history.chart_page_latest(pages))
-    return history.chart_positions(chosen, chart_rows(chosen))
+    """The weekly chart history of ``pages``: entries of the latest fetch of each url."""
+    latest = history.chart_page_latest(pages)
+    return history.chart_positions(latest, chart_rows(history.latest_pages(pages, latest)))
+
+
+def history_table(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The chart history written once to a run folder and read back, so jobs that use it
+    several times parse the pages once."""
+    positions = chart_positions_of(Tables(spark, data_dir).chart_pages)
+    return _write_and_read(positions, f"{new_run_dir(spark, label)}/chart_positions")
 
 
 def run_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the chart history table and returns it."""
-    positions = chart_positions_of(Tables(spark, data_dir).chart_pages)
-    return _write_and_read(positions, f"{new_run_dir(spark, 'chart_positions')}/chart_positions")
+    return history_table(spark, data_dir, "chart_positions")
 
 
 def run_song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def run_song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_weekly_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.weekly_chart_movement(chart_positions_of(Tables(spark, data_dir).chart_pages))
+    return history.weekly_chart_movement(history_table(spark, data_dir, "weekly_chart_movement"))
 
 
 def run_artist_weekly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +82,8 @@ def run_credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_chart_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.chart_distinct_counts(chart_positions_of(Tables(spark, data_dir).chart_pages))
+    return history.chart_distinct_counts(history_table(spark, data_dir, "chart_distinct_counts"))
 
 
 def run_chart_heavy_artists_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.chart_heavy_artists(chart_positions_of(Tables(spark, data_dir).chart_pages))
+    return history.chart_heavy_artists(history_table(spark, data_dir, "chart_heavy_artists"))
