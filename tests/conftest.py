@@ -8,11 +8,11 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from chartlab.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from chartlab.session import build_session
+
     session = build_session(master="local[*]", conf={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
