@@ -104,6 +104,20 @@ def pending_stats_lookups(songs: DataFrame, artists: DataFrame, stats: DataFrame
     return _batch(pending, batch_size, after_song_id)
 
 
+# The uncapped pending lists in SQL over the stored tables, used to cross-check the jobs.
+PENDING_TRACK_LOOKUPS_SQL = """
+SELECT s.song_id, s.title, a.name AS artist, 'track:' || s.title || ' artist:' || a.name AS query
+FROM songs s JOIN artists a ON a.artist_id = s.artist_id
+WHERE s.spotify_track_id IS NULL
+"""
+
+PENDING_STATS_LOOKUPS_SQL = """
+SELECT s.song_id, s.artist_id, s.title, a.name AS artist
+FROM songs s JOIN artists a ON a.artist_id = s.artist_id
+WHERE NOT EXISTS (SELECT 1 FROM lastfm_track_stats l WHERE l.song_id = s.song_id)
+"""
+
+
 def _batch(df: DataFrame, batch_size: int | None, after_song_id: int | None) -> DataFrame:
     if after_song_id is not None:
         df = df.filter(F.col("song_id") > after_song_id)

@@ -146,6 +146,21 @@ def stats_response_decode(responses: DataFrame) -> DataFrame:
                     F.col("s.listeners").alias("listeners"), F.col("s.playcount").alias("playcount"))
 
 
+def latest_responses_sql(table: str) -> str:
+    """``latest_responses`` of ``table`` in SQL, used to cross-check the job."""
+    return f"""
+WITH d AS (SELECT DISTINCT response_id, title, artist, fetched_at, body FROM {table}),
+m AS (SELECT title, artist, max(response_id) AS response_id, count(*) AS responses
+      FROM d GROUP BY title, artist)
+SELECT d.title, d.artist, d.response_id, d.fetched_at, d.body, m.responses
+FROM d JOIN m ON d.title = m.title AND d.artist = m.artist AND d.response_id = m.response_id
+"""
+
+
+TRACK_RESPONSE_LATEST_SQL = latest_responses_sql("track_responses")
+STATS_RESPONSE_LATEST_SQL = latest_responses_sql("stats_responses")
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Per (title, artist) key, exactly as stored: the highest response_id with its
     fetched_at and body, and the number of distinct response_ids asked for the key."""

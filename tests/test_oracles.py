@@ -5,8 +5,9 @@ import math
 import duckdb
 import pytest
 
-from chartlab.operators import profiles, quality, reports, series
-from chartlab.plans import export, reporting, health
+from chartlab.operators import load, profiles, quality, reports, series
+from chartlab.plans import enrich, export, health, reporting
+from chartlab.sources import responses
 
 CASES = {
     "summary_stats": (reporting.run_summary_stats, reports.SUMMARY_STATS_SQL),
@@ -34,6 +35,10 @@ CASES = {
     "playcount_fit_residuals": (reporting.run_playcount_fit_residuals, profiles.PLAYCOUNT_FIT_RESIDUALS_SQL),
     "song_catalog_export": (export.run_song_catalog_export, profiles.SONG_CATALOG_SQL),
     "referential_check": (health.run_referential_check, quality.REFERENTIAL_CHECK_SQL),
+    "pending_track_lookups": (enrich.run_pending_track_lookups, load.PENDING_TRACK_LOOKUPS_SQL),
+    "pending_stats_lookups": (enrich.run_pending_stats_lookups, load.PENDING_STATS_LOOKUPS_SQL),
+    "track_response_latest": (health.run_track_response_latest, responses.TRACK_RESPONSE_LATEST_SQL),
+    "stats_response_latest": (health.run_stats_response_latest, responses.STATS_RESPONSE_LATEST_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
