@@ -1,12 +1,16 @@
 """Chart-row extraction: the hand-traced page, and every stored page against a brute-force
 element tree built with the standard library's parser."""
 
+import datetime as dt
+import re
+
 import duckdb
 import pytest
 
 from chartlab.operators import extract
 from chartlab.sources.chart_html import chart_rows, parse_chart_rows
 from html_oracle import extract as oracle_extract
+from test_names import python_clean
 
 PAGE = """<div class="o-chart-results-list-row-container wide">
   <span class="c-label">1</span><span class="c-label">Decoy</span>
@@ -95,24 +99,68 @@ def test_stored_pages_match_tree_oracle(test_data_dir, folder):
         assert parse_chart_rows(html) == oracle_extract(html)
 
 
-def test_entries_equal_python_extraction(spark, sf001):
-    """The Spark job over all pages equals parsing each page in plain Python."""
-    from chartlab.sources.tables import read_table
-    pages = read_table(spark, sf001, "chart_pages")
-    got = sorted(tuple(r) for r in extract.chart_entry_extract(pages).collect())
+def python_entries(html):
+    """(row_pos, rank, title, raw_artist) of the kept rows of one page, in plain Python."""
     tokens = set(extract.STATUS_TOKENS)
 
     def usable(t):
         return not (t.isascii() and t.isdigit()) and len(t) >= 2 and t.upper() not in tokens
 
+    out = []
+    for pos, rank_text, title, near, row in oracle_extract(html):
+        artist = next((t for t in (near or []) if usable(t)), None) or \
+            next((t for t in row if usable(t)), None)
+        rank = int(rank_text) if rank_text and rank_text.isascii() and rank_text.isdigit() \
+            and int(rank_text) < 2**31 else None
+        if rank and title and artist:
+            out.append((pos, rank, title, artist))
+    return out
+
+
+def test_entries_equal_python_extraction(spark, sf001):
+    """The Spark job over all pages equals parsing each page in plain Python."""
+    from chartlab.sources.tables import read_table
+    pages = read_table(spark, sf001, "chart_pages")
+    got = sorted(tuple(r) for r in extract.chart_entry_extract(pages).collect())
     want = []
     for page_id, html in duckdb.sql(f"SELECT page_id, html FROM '{sf001}/chart_pages.parquet' "
                                     "WHERE html IS NOT NULL").fetchall():
-        for pos, rank_text, title, near, row in oracle_extract(html):
-            artist = next((t for t in (near or []) if usable(t)), None) or \
-                next((t for t in row if usable(t)), None)
-            rank = int(rank_text) if rank_text and rank_text.isascii() and rank_text.isdigit() \
-                and int(rank_text) < 2**31 else None
-            if rank and title and artist:
-                want.append((page_id, pos, rank, title, artist))
+        want.extend((page_id,) + e for e in python_entries(html))
     assert got == sorted(want)
+
+
+CHART_URL = re.compile(r"\Ahttps://[^/]+/([^/]+)/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/\Z")
+
+
+def _url_parts(url):
+    m = CHART_URL.match(url)
+    if not m:
+        return None, None, None
+    try:
+        day = dt.date.fromisoformat(m.group(3))
+    except ValueError:
+        day = None
+    return m.group(1), m.group(2), day
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chart_positions_equal_python(spark, test_data_dir, folder):
+    """The weekly history equals: per url the highest page_id with html, its rows parsed in
+    plain Python, the credit cleaned by the plain-Python statement of the rule."""
+    from chartlab.plans.charts import chart_positions_of
+    from chartlab.sources.tables import read_table
+    path = f"{test_data_dir}/{folder}"
+    got = [tuple(r) for r in chart_positions_of(read_table(spark, path, "chart_pages")).collect()]
+    chosen = duckdb.sql(f"SELECT url, max(page_id) FROM '{path}/chart_pages.parquet' "
+                        "WHERE html IS NOT NULL GROUP BY url").fetchall()
+    html = dict(duckdb.sql(f"SELECT page_id, html FROM '{path}/chart_pages.parquet' "
+                           "WHERE html IS NOT NULL").fetchall())
+    want = []
+    for url, page_id in chosen:
+        for pos, rank, title, raw in python_entries(html[page_id]):
+            want.append(_url_parts(url) + (pos, rank, title, python_clean(raw)))
+    def key(row):
+        return tuple((x is None, x) for x in row)
+
+    assert want
+    assert sorted(got, key=key) == sorted(want, key=key)
