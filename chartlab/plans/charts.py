@@ -47,9 +47,12 @@ def run_chart_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_positions_of(pages: DataFrame) -> DataFrame:
-    """The weekly chart history of ``pages``: entries of the latest fetch of each url."""
-    latest = history.chart_page_latest(pages)
-    return history.chart_positions(latest, chart_rows(history.latest_pages(pages, latest)))
+    """The weekly chart history of ``pages``: entries of the latest fetch of each url.
+
+    Every page is parsed where it is read and only the parsed rows meet the chosen page ids,
+    so html never crosses the network; parsing the few superseded fetches costs less than
+    shuffling all html to select pages first."""
+    return history.chart_positions(history.chart_page_latest(pages), chart_rows(pages))
 
 
 def history_table(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
