@@ -54,27 +54,22 @@ def ingest_entries(store: TableStore, entries: DataFrame, batch_size: int | None
     fresh = load.new_entries(entries, songs, artists)
     if batch_size is not None:
         fresh = fresh.orderBy("page_id", "row_pos").limit(batch_size)
-    candidates = load.first_arrivals(fresh).cache()
-    ids = load.artist_get_or_create(candidates, artists, batch_size).cache()
+    # Candidates and new ids are written to the run folder: each is computed once, later
+    # steps read them back, and a lost executor never sends the job back to the pages.
+    candidates = store.materialize(load.first_arrivals(fresh), "candidates")
+    ids = store.materialize(load.artist_get_or_create(candidates, artists, batch_size), "artist_ids")
     new_artists = ids.filter("is_new").select("artist_id", F.col("artist").alias("name"))
     artists_added = new_artists.count()
     if artists_added:
         store.write("artists", new_artists)
     if not write_songs:
-        ids.unpersist()
         return IngestRun(candidates.limit(0), 0, artists_added)
     artist_ids = load.name_to_id(store.read("artists", ARTISTS), candidates)
-    added = load.songs_to_add(candidates, artist_ids, songs, batch_size).cache()
+    added = store.materialize(load.songs_to_add(candidates, artist_ids, songs, batch_size), "songs_added")
     songs_added = added.count()
     if songs_added:
-        path = store.write("songs", added.select("song_id", "rank", "title", "artist_id"))
-        result = store.spark.read.schema(SONGS_BASE).parquet(path).join(
-            added.select("song_id", "artist"), "song_id").select("song_id", "rank", "title", "artist_id", "artist")
-    else:
-        result = added
-    candidates.unpersist()
-    ids.unpersist()
-    return IngestRun(result, songs_added, artists_added)
+        store.write("songs", added.select("song_id", "rank", "title", "artist_id"))
+    return IngestRun(added.select("song_id", "rank", "title", "artist_id", "artist"), songs_added, artists_added)
 
 
 def run_new_song_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
