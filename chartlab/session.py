@@ -8,12 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings every chartlab job relies on. AQE re-plans joins (broadcast or skew split) from
 # runtime sizes, and small Arrow batches keep whole chart pages from piling up in one batch.
+# Streaming state (the response ids landing has seen, which has no watermark to expire it)
+# lives in RocksDB on executor disk with changelog checkpoints, so it can outgrow memory
+# and is restored after an executor is lost.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
