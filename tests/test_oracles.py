@@ -5,8 +5,8 @@ import math
 import duckdb
 import pytest
 
-from chartlab.operators import load, profiles, quality, reports, series
-from chartlab.plans import enrich, export, health, reporting
+from chartlab.operators import history, load, profiles, quality, reports, series
+from chartlab.plans import charts, enrich, export, health, reporting
 from chartlab.sources import responses
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "pending_stats_lookups": (enrich.run_pending_stats_lookups, load.PENDING_STATS_LOOKUPS_SQL),
     "track_response_latest": (health.run_track_response_latest, responses.TRACK_RESPONSE_LATEST_SQL),
     "stats_response_latest": (health.run_stats_response_latest, responses.STATS_RESPONSE_LATEST_SQL),
+    "chart_page_latest": (charts.run_chart_page_latest, history.CHART_PAGE_LATEST_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
