@@ -157,6 +157,32 @@ FROM d JOIN m ON d.title = m.title AND d.artist = m.artist AND d.response_id = m
 """
 
 
+# stats_response_decode in SQL over stats_responses, used to cross-check the job.
+STATS_RESPONSE_DECODE_SQL = """
+WITH d AS (SELECT DISTINCT response_id, title, artist, body FROM stats_responses),
+j AS (SELECT response_id, title, artist, CASE WHEN json_valid(body) THEN body END AS jb FROM d),
+t AS (SELECT response_id, title, artist,
+             CASE WHEN json_type(jb) = 'OBJECT' AND json_type(jb, '$.track') = 'OBJECT' THEN jb END AS tb
+      FROM j),
+c AS (SELECT response_id, title, artist,
+        CASE WHEN json_type(tb, '$.track.listeners') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(tb, '$.track.listeners'), '[0-9]+')
+             THEN TRY_CAST(json_extract_string(tb, '$.track.listeners') AS BIGINT)
+             WHEN json_type(tb, '$.track.listeners') IN ('UBIGINT', 'BIGINT')
+             THEN TRY_CAST(json_extract_string(tb, '$.track.listeners') AS BIGINT) END AS listeners,
+        CASE WHEN json_type(tb, '$.track.playcount') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(tb, '$.track.playcount'), '[0-9]+')
+             THEN TRY_CAST(json_extract_string(tb, '$.track.playcount') AS BIGINT)
+             WHEN json_type(tb, '$.track.playcount') IN ('UBIGINT', 'BIGINT')
+             THEN TRY_CAST(json_extract_string(tb, '$.track.playcount') AS BIGINT) END AS playcount
+      FROM t),
+h AS (SELECT *, coalesce(listeners >= 0 AND playcount >= 0, false) AS hit FROM c)
+SELECT response_id, title, artist, hit,
+       CASE WHEN hit THEN listeners END AS listeners,
+       CASE WHEN hit THEN playcount END AS playcount
+FROM h
+"""
+
 TRACK_RESPONSE_LATEST_SQL = latest_responses_sql("track_responses")
 STATS_RESPONSE_LATEST_SQL = latest_responses_sql("stats_responses")
 

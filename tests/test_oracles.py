@@ -3,10 +3,12 @@
 import math
 
 import duckdb
+import pandas as pd
 import pytest
 
 from chartlab.operators import history, load, profiles, quality, reports, series
 from chartlab.plans import charts, enrich, export, health, reporting
+from chartlab.schemas import RESPONSES
 from chartlab.sources import responses
 
 CASES = {
@@ -40,6 +42,7 @@ CASES = {
     "track_response_latest": (health.run_track_response_latest, responses.TRACK_RESPONSE_LATEST_SQL),
     "stats_response_latest": (health.run_stats_response_latest, responses.STATS_RESPONSE_LATEST_SQL),
     "chart_page_latest": (charts.run_chart_page_latest, history.CHART_PAGE_LATEST_SQL),
+    "stats_response_decode": (health.run_stats_response_decode, responses.STATS_RESPONSE_DECODE_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
@@ -88,3 +91,29 @@ def test_query_matches_duckdb(spark, test_data_dir, folder, name):
     cols = [d[0] for d in res.description]
     assert cols == df.columns
     assert_same([tuple(r) for r in df.collect()], res.fetchall())
+
+
+# Made-up response bodies covering the decoding edge cases.
+EDGE_STATS_BODIES = [
+    '{"track":{"listeners":"5","playcount":"70"}}', '{"track":{"listeners":0,"playcount":0}}',
+    '{"track":{"listeners":"5"}}', '{"track":{"listeners":"5","playcount":"n/a"}}', '{"error":6}',
+    "oops", None, "", '{"track":{"listeners":"1,234","playcount":"5"}}',
+    '{"track":{"listeners":null,"playcount":"5"}}', '{"track":{"listeners":-1,"playcount":5}}',
+    '{"track":{"listeners":"+1","playcount":"5"}}', '{"track":{"listeners":" 1","playcount":"5"}}',
+    '{"track":{"listeners":5.0,"playcount":5}}',
+    '{"track":{"listeners":"3000000000","playcount":9223372036854775807}}',
+    '{"track":{"listeners":"5","playcount":"9223372036854775808"}}',
+    '{"track":{"listeners":"5","playcount":18446744073709551615}}',
+    '{"track":{"listeners":"5","playcount":"7"}} x', "<html>oops</html>", "[1]", '{"track":"x"}',
+    '{"track":{"listeners":"\\u0035","playcount":"007"}}', '{"track":{"listeners":"٣","playcount":"5"}}',
+    '{"track":{"listeners":1e2,"playcount":5}}',
+]
+
+
+def test_stats_decode_sql_on_edge_bodies(spark):
+    rows = [(i, "t", "a", None, b) for i, b in enumerate(EDGE_STATS_BODIES)]
+    got = [tuple(r) for r in responses.stats_response_decode(spark.createDataFrame(rows, RESPONSES)).collect()]
+    con = duckdb.connect()
+    frame = pd.DataFrame(rows, columns=["response_id", "title", "artist", "fetched_at", "body"])
+    con.register("stats_responses", frame)
+    assert_same(got, con.execute(responses.STATS_RESPONSE_DECODE_SQL).fetchall())
