@@ -157,6 +157,36 @@ FROM d JOIN m ON d.title = m.title AND d.artist = m.artist AND d.response_id = m
 """
 
 
+# track_response_decode in SQL over track_responses, used to cross-check the job.
+TRACK_RESPONSE_DECODE_SQL = """
+WITH d AS (SELECT DISTINCT response_id, title, artist, body FROM track_responses),
+j AS (SELECT response_id, title, artist, CASE WHEN json_valid(body) THEN body END AS jb FROM d),
+i AS (SELECT response_id, title, artist, json_extract(jb, '$.tracks.items[0]') AS it FROM j),
+f AS (SELECT response_id, title, artist,
+        CASE WHEN json_type(it, '$.id') = 'VARCHAR' THEN json_extract_string(it, '$.id') END AS tid,
+        CASE WHEN json_type(it, '$.popularity') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract_string(it, '$.popularity') AS INTEGER) END AS pop,
+        CASE WHEN json_type(it, '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+             THEN TRY_CAST(json_extract_string(it, '$.duration_ms') AS BIGINT) END AS dur,
+        CASE WHEN json_type(it, '$.album.id') = 'VARCHAR' THEN json_extract_string(it, '$.album.id') END AS aid,
+        CASE WHEN json_type(it, '$.album.name') = 'VARCHAR' THEN json_extract_string(it, '$.album.name') END AS aname,
+        CASE WHEN json_type(it, '$.explicit') = 'BOOLEAN' AND json_extract_string(it, '$.explicit') = 'true'
+             THEN 1 ELSE 0 END AS expl,
+        CASE WHEN json_type(it, '$.album.release_date') = 'VARCHAR'
+             THEN substr(json_extract_string(it, '$.album.release_date'), 1, 4) END AS rel
+      FROM i)
+SELECT response_id, title, artist, tid IS NOT NULL AS hit,
+       tid AS spotify_track_id,
+       CASE WHEN tid IS NOT NULL THEN pop END AS spotify_track_popularity,
+       CASE WHEN tid IS NOT NULL THEN dur END AS spotify_duration_ms,
+       CASE WHEN tid IS NOT NULL THEN aid END AS spotify_album_id,
+       CASE WHEN tid IS NOT NULL THEN aname END AS album_name,
+       CASE WHEN tid IS NOT NULL THEN expl END AS spotify_explicit,
+       CASE WHEN tid IS NOT NULL AND regexp_full_match(rel, '[0-9]{4}') THEN CAST(rel AS INTEGER) END
+           AS spotify_release_year
+FROM f
+"""
+
 # stats_response_decode in SQL over stats_responses, used to cross-check the job.
 STATS_RESPONSE_DECODE_SQL = """
 WITH d AS (SELECT DISTINCT response_id, title, artist, body FROM stats_responses),

@@ -1,5 +1,6 @@
 """Each query with a DuckDB statement of its result, compared on the stored tables."""
 
+import json
 import math
 
 import duckdb
@@ -43,6 +44,7 @@ CASES = {
     "stats_response_latest": (health.run_stats_response_latest, responses.STATS_RESPONSE_LATEST_SQL),
     "chart_page_latest": (charts.run_chart_page_latest, history.CHART_PAGE_LATEST_SQL),
     "stats_response_decode": (health.run_stats_response_decode, responses.STATS_RESPONSE_DECODE_SQL),
+    "track_response_decode": (health.run_track_response_decode, responses.TRACK_RESPONSE_DECODE_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
@@ -117,3 +119,37 @@ def test_stats_decode_sql_on_edge_bodies(spark):
     frame = pd.DataFrame(rows, columns=["response_id", "title", "artist", "fetched_at", "body"])
     con.register("stats_responses", frame)
     assert_same(got, con.execute(responses.STATS_RESPONSE_DECODE_SQL).fetchall())
+
+
+def _track_body(**changes):
+    item = {"id": "t1", "name": "One", "popularity": 90, "duration_ms": 200000, "explicit": True,
+            "album": {"id": "a1", "name": "Hits", "release_date": "1994-10-28"}}
+    for key, value in changes.items():
+        target, field = (item["album"], key[len("album_"):]) if key.startswith("album_") else (item, key)
+        if value is ...:
+            target.pop(field)
+        else:
+            target[field] = value
+    return json.dumps({"tracks": {"items": [item, {"id": "second"}]}})
+
+
+# Made-up track-search bodies covering the decoding edge cases.
+EDGE_TRACK_BODIES = [
+    _track_body(), _track_body(id=7), _track_body(id=None), _track_body(popularity=...),
+    _track_body(popularity=50.0), _track_body(popularity=2**40), _track_body(duration_ms="200000"),
+    _track_body(explicit=None), _track_body(explicit="true"), _track_body(explicit=False),
+    _track_body(album_release_date="1994"), _track_body(album_release_date="1994-10"),
+    _track_body(album_release_date=""), _track_body(album_release_date=...),
+    _track_body(album_release_date="0000"), _track_body(album_release_date="n/a"),
+    _track_body(album_release_date="٣٣٣٣"), _track_body(album_id=5), _track_body(album_name=None),
+    json.dumps({"tracks": {"items": []}}), json.dumps({"tracks": {"items": {"id": "x"}}}),
+    json.dumps({"error": {"status": 429}}), '{"tracks":{"items":[{"id":"t1"', "[1]", None, "",
+]
+
+
+def test_track_decode_sql_on_edge_bodies(spark):
+    rows = [(i, "t", "a", None, b) for i, b in enumerate(EDGE_TRACK_BODIES)]
+    got = [tuple(r) for r in responses.track_response_decode(spark.createDataFrame(rows, RESPONSES)).collect()]
+    con = duckdb.connect()
+    con.register("track_responses", pd.DataFrame(rows, columns=["response_id", "title", "artist", "fetched_at", "body"]))
+    assert_same(got, con.execute(responses.TRACK_RESPONSE_DECODE_SQL).fetchall())
