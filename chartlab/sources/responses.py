@@ -213,6 +213,30 @@ SELECT response_id, title, artist, hit,
 FROM h
 """
 
+def response_outcomes_sql(source: str, table: str, decode_sql: str) -> str:
+    """The outcome counts of one source in SQL, used to cross-check ``response_outcomes``."""
+    return f"""
+WITH r AS (SELECT response_id, count(*) AS n, any_value(title) AS title, any_value(artist) AS artist,
+                  any_value(body) AS body
+           FROM {table} GROUP BY response_id),
+dec AS ({decode_sql}),
+o AS (SELECT r.*, CASE WHEN r.body IS NULL OR regexp_full_match(r.body, '\\s*') THEN 'empty'
+                       WHEN NOT json_valid(r.body) THEN 'invalid'
+                       WHEN json_type(CASE WHEN json_valid(r.body) THEN r.body END) = 'OBJECT'
+                            AND json_exists(CASE WHEN json_valid(r.body) THEN r.body END, '$.error') THEN 'error'
+                       WHEN dec.hit THEN 'hit' ELSE 'miss' END AS outcome
+      FROM r JOIN dec USING (response_id))
+SELECT '{source}' AS source, outcome, count(*) AS responses, count(DISTINCT (title, artist)) AS keys,
+       CAST(sum(n - 1) AS BIGINT) AS copies
+FROM o GROUP BY outcome
+"""
+
+
+RESPONSE_OUTCOMES_SQL = (
+    f"SELECT * FROM ({response_outcomes_sql('track', 'track_responses', TRACK_RESPONSE_DECODE_SQL)})\n"
+    f"UNION ALL\n"
+    f"SELECT * FROM ({response_outcomes_sql('stats', 'stats_responses', STATS_RESPONSE_DECODE_SQL)})")
+
 TRACK_RESPONSE_LATEST_SQL = latest_responses_sql("track_responses")
 STATS_RESPONSE_LATEST_SQL = latest_responses_sql("stats_responses")
 

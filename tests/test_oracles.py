@@ -45,6 +45,7 @@ CASES = {
     "chart_page_latest": (charts.run_chart_page_latest, history.CHART_PAGE_LATEST_SQL),
     "stats_response_decode": (health.run_stats_response_decode, responses.STATS_RESPONSE_DECODE_SQL),
     "track_response_decode": (health.run_track_response_decode, responses.TRACK_RESPONSE_DECODE_SQL),
+    "response_outcomes": (health.run_response_outcomes, responses.RESPONSE_OUTCOMES_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
