@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.functions.names import fold_key
-from chartlab.sources.responses import (distinct_responses, latest_responses, with_outcome,
+from chartlab.sources.responses import (TRACK_RESPONSE_DECODE_SQL, TRACK_RESPONSE_LATEST_SQL,
+                                        distinct_responses, latest_responses, with_outcome,
                                         with_stats_decoded, with_track_decoded)
 
 
@@ -135,6 +136,36 @@ def track_refresh_candidates(songs: DataFrame, artists: DataFrame, track_respons
     return both.filter(differs)
 
 
+# Latest track response per key, decoded, in SQL; the base of the two checks below.
+_LATEST_TRACK_HITS_SQL = f"""
+SELECT l.title, l.artist, dec.*
+FROM ({TRACK_RESPONSE_LATEST_SQL}) l JOIN ({TRACK_RESPONSE_DECODE_SQL}) dec ON dec.response_id = l.response_id
+WHERE dec.hit
+"""
+
+# track_refresh_candidates in SQL over the stored tables, used to cross-check the job.
+TRACK_REFRESH_CANDIDATES_SQL = f"""
+SELECT s.song_id, s.spotify_track_id AS old_track_id, h.spotify_track_id AS new_track_id,
+       s.spotify_track_popularity AS old_popularity, h.spotify_track_popularity AS new_popularity,
+       s.spotify_duration_ms AS old_duration_ms, h.spotify_duration_ms AS new_duration_ms
+FROM songs s JOIN artists a ON a.artist_id = s.artist_id
+JOIN ({_LATEST_TRACK_HITS_SQL}) h ON h.title = s.title AND h.artist = a.name
+WHERE s.spotify_track_id IS NOT NULL
+  AND (s.spotify_track_id IS DISTINCT FROM h.spotify_track_id
+       OR s.spotify_track_popularity IS DISTINCT FROM h.spotify_track_popularity
+       OR s.spotify_duration_ms IS DISTINCT FROM h.spotify_duration_ms)
+"""
+
+# album_name_drift in SQL over the stored tables, used to cross-check the job.
+ALBUM_NAME_DRIFT_SQL = f"""
+SELECT al.album_id, al.album_name AS stored_name,
+       list_sort(list_distinct(list(h.album_name))) AS seen_names, count(*) AS hits
+FROM albums al JOIN ({_LATEST_TRACK_HITS_SQL}) h ON h.spotify_album_id = al.spotify_album_id
+WHERE h.album_name IS DISTINCT FROM al.album_name
+GROUP BY al.album_id, al.album_name
+"""
+
+
 REFERENTIAL_CHECK_SQL = """
 SELECT 'song_artist_missing' AS check_name,
        (SELECT COUNT(*) FROM songs s WHERE s.artist_id NOT IN (SELECT artist_id FROM artists WHERE artist_id IS NOT NULL)

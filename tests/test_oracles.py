@@ -46,6 +46,8 @@ CASES = {
     "stats_response_decode": (health.run_stats_response_decode, responses.STATS_RESPONSE_DECODE_SQL),
     "track_response_decode": (health.run_track_response_decode, responses.TRACK_RESPONSE_DECODE_SQL),
     "response_outcomes": (health.run_response_outcomes, responses.RESPONSE_OUTCOMES_SQL),
+    "track_refresh_candidates": (health.run_track_refresh_candidates, quality.TRACK_REFRESH_CANDIDATES_SQL),
+    "album_name_drift": (health.run_album_name_drift, quality.ALBUM_NAME_DRIFT_SQL),
 }
 
 TABLES = ("artists", "songs", "albums", "lastfm_track_stats", "chart_pages", "track_responses", "stats_responses")
