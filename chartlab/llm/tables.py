@@ -38,7 +38,7 @@ def ship(module_name: str) -> None:
 
 def words(text: Column) -> Column:
     """The words of a text as an array; empty for NULL."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE), "")
 
 
 def let(value: Column, body) -> Column:
