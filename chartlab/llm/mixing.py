@@ -67,7 +67,8 @@ def systematic_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit("[^\\x20\\x09-\\x0D]++")).cast("bigint")
     slim = docs.select(F.struct(*[F.col(c) for c in carry or [id_col]]).alias("row"), F.col(source_col).alias("source"),
                        F.col(id_col).alias("key"), F.xxhash64(text_col).alias("text_hash"), size.alias("size"))
-    slim = slim.select("*", *_groups(F.col("size"), F.col("key")))
+    # Written once, so that texts are read and their words counted a single time.
+    slim = written(slim.select("*", *_groups(F.col("size"), F.col("key"))), "sizes")
     group = ["source", "size_class", "spread"]
     counts = written(slim.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")), "counts")
     targets = target_sizes(counts.groupBy("source").agg(F.sum("size").alias("source_size")))
