@@ -28,7 +28,7 @@ from chartlab.llm.tables import documents, ship, written
 SYMBOLS = 1 << 20             # hashed vocabulary; 0 is the end of a text
 BEGIN = SYMBOLS               # context of a text's first token
 TOP = 5                       # counts above this are taken as they are
-BUCKET_TOKENS = 3_000_000     # occurrences per bucket, about
+BUCKET_TOKENS = 1_500_000     # occurrences per bucket, about
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
 
@@ -66,8 +66,8 @@ def _pack(kind: str, buckets: int):
     keys as differences, and for each the document it is from."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 4000):
-                batch = whole.slice(at, 4000)
+            for at in range(0, whole.num_rows, 1500):
+                batch = whole.slice(at, 1500)
                 found = [word_keys(t) if kind == "words" else pairs(word_keys(t)) for t in batch.column("text").to_pylist()]
                 doc = np.repeat(np.arange(len(found), dtype=np.uint16), [len(k) for k in found])
                 keys = np.concatenate(found)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,7 +29,7 @@ from chartlab.llm.tables import documents, ship, written
 
 WINDOW = 35
 SEED_WORDS = 4            # words in the sequences that a minimiser is chosen from
-BUCKET_STRINGS = 50_000   # strings per bucket, about
+BUCKET_STRINGS = 30_000   # strings per bucket, about
 FREQUENT_SHARE = 1 / 4000  # minimisers of more than this share of all strings are frequent
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,13 +133,12 @@ def repeated_windows(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], w
     if split:
         docs, starts = docs[~alone], starts[~alone]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        numbers: dict[bytes, int] = {}
-        words = np.fromiter((numbers.setdefault(w, len(numbers)) for s in split for w in s), np.int64, sizes.sum())
+        words = np.fromiter(map(crc32, chain.from_iterable(split)), np.uint64, sizes.sum())
         inside = np.ones(len(words), bool)
         tails = (np.cumsum(sizes)[:, None] - np.arange(1, window)).ravel()
         inside[tails] = False
         at = np.flatnonzero(inside)
-        hashes = _hash_runs(_mix(words.astype(np.uint64) + np.uint64(1)), window)[at]
+        hashes = _hash_runs(_mix(words), window)[at]
         # Sorting by hash finds the candidates, sorting them as whole windows decides.
         order = np.argsort(hashes)
         same = hashes[order][1:] == hashes[order][:-1]
@@ -149,12 +149,16 @@ def repeated_windows(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], w
             # In parts by hash, so that the windows written out take little memory.
             part = (hashes >> np.uint64(32)) % np.uint64(1 + len(at) // 200_000)
             again = np.zeros(len(at), bool)
+            # Words are numbered, not hashed, where it decides; strings without candidates need none.
+            begins = np.cumsum(sizes) - sizes
+            numbers: dict[bytes, int] = {}
+            for i in np.unique(np.searchsorted(begins, at, side="right") - 1).tolist():
+                words[begins[i]:begins[i] + sizes[i]] = [numbers.setdefault(w, len(numbers)) for w in split[i]]
             for p in np.unique(part):
                 rows = np.flatnonzero(part == p)
                 windows = np.ascontiguousarray(words[at[rows][:, None] + np.arange(window)].astype(np.int32))
                 again[rows] = _repeated(windows.view(np.dtype((np.void, 4 * window))).ravel())
             at = at[again]
-            begins = np.cumsum(sizes) - sizes
             owner = np.searchsorted(begins, at, side="right") - 1
             first = np.flatnonzero(np.diff(at, prepend=-2) != 1) if len(at) else np.empty(0, np.int64)
             first = np.union1d(first, np.flatnonzero(np.diff(owner, prepend=-1))) if len(at) else first
