@@ -102,11 +102,12 @@ def fit_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> t
     """Expectation-maximisation over (votes, number of documents).
 
     Returns the log-odds of a good document before any vote, and for each rule the log-odds
-    that its vote 1 or -1 adds. Abstaining adds nothing. Pseudo-counts, worth ten votes that
-    are right in nine cases, keep rules that hardly vote near that guess.
+    that its vote 1 or -1 adds. Abstaining adds nothing. Pseudo-counts state what is
+    expected of rules that have voted little: a false alarm on one good document in a hundred,
+    and an alarm on two bad ones in ten, as a bad document tends to break one rule only.
     """
     n_rules = len(RULES)
-    good = [0.1 if -1 in votes else 0.9 for votes, _ in counts]
+    good = [0.1 if -1 in votes else 0.99 for votes, _ in counts]
     prior, weights = 0.0, [{0: 0.0, 1: 0.0, -1: 0.0} for _ in range(n_rules)]
     for _ in range(rounds):
         total = sum(n for _, n in counts)
@@ -115,7 +116,8 @@ def fit_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> t
         for r in range(n_rules):
             votes = {(v, y): sum((g if y else 1 - g) * n for g, (p, n) in zip(good, counts) if p[r] == v)
                      for v in (1, -1) for y in (True, False)}
-            right = {y: (9 + votes[1 if y else -1, y]) / (10 + votes[1, y] + votes[-1, y]) for y in (True, False)}
+            right = {True: (99 + votes[1, True]) / (100 + votes[1, True] + votes[-1, True]),
+                     False: (2 + votes[-1, False]) / (10 + votes[1, False] + votes[-1, False])}
             weights[r] = {0: 0.0, 1: math.log(right[True] / (1 - right[False])),
                           -1: math.log((1 - right[True]) / right[False])}
         good = [1 / (1 + math.exp(-prior - sum(w[v] for w, v in zip(weights, votes)))) for votes, _ in counts]
