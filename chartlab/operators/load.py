@@ -163,11 +163,15 @@ def album_get_or_create(hits: DataFrame, albums: DataFrame, max_rows: int | None
                                           F.lit(True).alias("is_new")))
 
 
-def apply_track_hits(songs: DataFrame, hits: DataFrame, album_ids: DataFrame) -> DataFrame:
-    """songs with the six track columns of each hit song replaced; other songs unchanged."""
+def apply_track_hits(songs: DataFrame, hits: DataFrame, album_ids: DataFrame,
+                     tried: DataFrame | None = None) -> DataFrame:
+    """songs with the six track columns of each hit song replaced. Songs of ``tried`` (a column
+    song_id) without a hit end with all six NULL; other songs are unchanged."""
     updates = (hits.join(album_ids.select("spotify_album_id", "album_id"), "spotify_album_id", "left")
                .select("song_id", *[F.col(c).alias(f"_new_{c}") for c in TRACK_COLUMN_NAMES],
                        F.lit(True).alias("_hit")))
+    if tried is not None:
+        updates = tried.select("song_id").join(updates, "song_id", "left").withColumn("_hit", F.lit(True))
     merged = with_track_columns(songs).join(updates, "song_id", "left")
     hit = F.col("_hit").isNotNull()
     return merged.select("song_id", "rank", "title", "artist_id",

@@ -63,14 +63,11 @@ def read_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def run_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the five files (twice: the second export replaces the first's files) and
-    returns the reports in long form."""
+    """Writes the five files and returns the reports in long form."""
     t = Tables(spark, data_dir)
-    computed = {k: v.cache() for k, v in
-                compute_reports(t.songs, t.artists, t.albums, t.lastfm_track_stats).items()}
+    computed = compute_reports(t.songs, t.artists, t.albums, t.lastfm_track_stats)
     out_dir = new_run_dir(spark, "report_export")
     export_reports(computed, out_dir)
-    export_reports(computed, out_dir)
     out = None
     for name, name_col, value_col, _ in REPORT_FILES:
         part = long_form(name, computed[name], name_col, value_col)

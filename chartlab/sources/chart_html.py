@@ -52,11 +52,11 @@ CHART_ROWS = T.StructType([
 _CLOSED = re.compile(r"</html\s*>\s*\Z", re.I)
 
 
-# One markup token: a comment, an end or start tag (attributes may quote '>'), a
+# One markup token: a comment, an end or start tag (a quote right after '=' may hold '>'), a
 # declaration or a processing instruction. Text is whatever lies between tokens.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(/?)([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>=]++|=[\t\n\r\f ]*(?:\"[^\"]*\"|'[^']*')|=)*+)>"
     r"|<![^>]*>|<\?[^>]*>",
     re.S)
 _CLASS_ATTR = re.compile(r"""(?:^|[\s/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -183,21 +183,14 @@ def _rows_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=cols)
 
 
-def chart_rows(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def chart_rows(pages: DataFrame) -> DataFrame:
     """One row per chart row (div with the row class) of every page, plus one marker row
     per page with row_pos 0 whose rows_found is the page's number of chart rows (NULL when
     the html is NULL) and whose html_closed tells whether the page ends with ``</html>``.
 
-    Parsing costs far more than moving a page, so when the scan yields fewer partitions
-    than the cluster has cores, pages are spread round-robin first; a large scan already
-    has enough partitions and is parsed where it is read.
+    Pages are parsed where they are read, so html never crosses a shuffle.
     """
     # Ship this module's parser with the task itself, so executors need not have chartlab
     # installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark = pages.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    src = pages.select("page_id", "html")
-    if src.rdd.getNumPartitions() < want:
-        src = src.repartition(want)
-    return src.mapInPandas(_rows_of_pages, CHART_ROWS)
+    return pages.select("page_id", "html").mapInPandas(_rows_of_pages, CHART_ROWS)

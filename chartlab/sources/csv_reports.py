@@ -23,8 +23,9 @@ READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tru
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                 "encoding": "UTF-8", "mode": "FAILFAST"}
 
-# Report files this process wrote; only these may be replaced by a later write.
-_WRITTEN: set[str] = set()
+# Beside the reports, the list of report files written by this module. Only these may get new
+# content from a later run.
+_LIST = "_reports"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,11 +34,24 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _write_text(fs, path, text: str) -> None:
+    out = fs.create(path, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_text(fs, path) -> str:
+    stream = fs.open(path)
+    text = bytes(stream.readAllBytes()).decode("utf-8")
+    stream.close()
+    return text
+
+
 def write_report_csv(df: DataFrame, out_dir: str, name: str) -> str:
     """Write ``df`` (a small report) as the single file ``<out_dir>/<name>.csv``.
 
-    A file of that name is replaced only when this process wrote it; any other existing
-    file is left alone and the write fails.
+    A report of an earlier run gets the new content. Any other existing file of that name is
+    left alone and the write fails.
     """
     spark = df.sparkSession
     target = f"{out_dir.rstrip('/')}/{name}.csv"
@@ -46,18 +60,18 @@ def write_report_csv(df: DataFrame, out_dir: str, name: str) -> str:
     tpath, fs = _fs(spark, target)
     spath, _ = _fs(spark, staging)
     part = [s.getPath() for s in fs.listStatus(spath) if s.getPath().getName().startswith("part-")]
-    if fs.exists(tpath):
-        if target not in _WRITTEN:
-            raise FileExistsError(f"{target} exists and was not written by this job")
-        fs.delete(tpath, False)
+    lpath, _ = _fs(spark, f"{out_dir.rstrip('/')}/{_LIST}")
+    written = _read_text(fs, lpath).split("\n") if fs.exists(lpath) else []
+    if f"{name}.csv" not in written:
+        if fs.exists(tpath):
+            raise FileExistsError(f"{target} exists and is not a report")
+        _write_text(fs, lpath, "\n".join([*written, f"{name}.csv"]))
     if part:
-        fs.rename(part[0], tpath)
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            fs, part[0], fs, tpath, False, True, spark.sparkContext._jsc.hadoopConfiguration())
     else:
-        out = fs.create(tpath)
-        out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
-        out.close()
+        _write_text(fs, tpath, ",".join(df.columns) + "\n")
     fs.delete(spath, True)
-    _WRITTEN.add(target)
     return target
 
 

@@ -28,19 +28,20 @@ TRACK_FIELDS = ("spotify_track_id", "spotify_track_popularity", "spotify_duratio
 def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_v") -> DataFrame:
     """Adds ``out``: the body as a VARIANT, or NULL unless it is one complete JSON value.
 
-    The JSON parser stops after the first value, so an object or array must also end the
-    body: ``{"a":1} x`` is not valid JSON.
+    The JSON parser stops after the first value and ignores what follows. So the body is parsed
+    as the only element of an array and as the only member of an object: text that could end
+    the one early breaks the other. An object that repeats a key has no clear meaning and
+    counts as invalid.
     """
     b = F.col(body)
     staged = df.withColumns({
-        "_v0": F.try_parse_json(b),
+        "_inside": F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}"))),
+        "_alone": F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull(),
         "_first": F.substring(F.expr(f"trim(LEADING {_JSON_WS} FROM `{body}`)"), 1, 1),
-        "_last": F.substring(F.expr(f"trim(TRAILING {_JSON_WS} FROM `{body}`)"), -1, 1),
     })
-    closes = (F.when(F.col("_first") == "{", F.col("_last") == "}")
-              .when(F.col("_first") == "[", F.col("_last") == "]").otherwise(F.lit(True)))
-    return staged.withColumn(out, F.when(closes, F.col("_v0"))).withColumn(
-        "_is_object", F.col(out).isNotNull() & (F.col("_first") == "{")).drop("_v0", "_last", "_first")
+    value = F.variant_get(F.col("_inside"), "$.v", "variant")
+    return staged.withColumn(out, F.when(F.col("_alone") & F.col("_inside").isNotNull(), value)).withColumn(
+        "_is_object", F.col(out).isNotNull() & (F.col("_first") == "{")).drop("_inside", "_alone", "_first")
 
 
 def _get(v: str | Column, path: str) -> Column:

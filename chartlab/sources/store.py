@@ -21,10 +21,6 @@ _MARKER = "_SUCCESS"
 
 
 class TableStore:
-    # After this many appends since the last snapshot, an append writes a new snapshot of
-    # the whole table instead, so reads never have to open an unbounded number of versions.
-    COMPACT_AFTER = 8
-
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -94,13 +90,6 @@ class TableStore:
         """Commit ``df`` as a new version of ``name``; ``mode`` is 'append' or 'replace'."""
         if mode not in ("append", "replace"):
             raise ValueError(mode)
-        if mode == "append":
-            versions = self.versions(name)
-            since = len(versions) - 1 - max((i for i, v in enumerate(versions) if v[1] == "replace"), default=-1)
-            if since >= self.COMPACT_AFTER:
-                current = self.read(name)
-                df = current.unionByName(df, allowMissingColumns=True)
-                mode = "replace"
         path = f"{self._table_dir(name)}/{self._next_version(name):08d}.{mode}"
         df.write.mode("errorifexists").parquet(path)
         return path

@@ -81,7 +81,7 @@ def stream_track_enrich(store: TableStore, responses_path: str, checkpoint: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         enrich_tracks(store, store.materialize(load.chosen_track_responses(batch, latest=False),
-                                              f"stream_tracks_{batch_id}"))
+                                              f"stream_tracks_{batch_id}"), clear_misses=False)
 
     _run(_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
          checkpoint)

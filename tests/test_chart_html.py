@@ -164,3 +164,11 @@ def test_chart_positions_equal_python(spark, test_data_dir, folder):
 
     assert want
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_a_stray_quote_in_a_tag_does_not_swallow_text():
+    from chartlab.sources.chart_html import parse_chart_rows
+
+    html = ('<div class="o-chart-results-list-row-container"><span class="c-label" data-a=5">3</span>'
+            '<div><h3 title="a > b">Song</h3><span class="c-label">Ann</span></div></div>')
+    assert [r[1:4] for r in parse_chart_rows(html)] == [("3", "Song", ["Ann"])]

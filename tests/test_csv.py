@@ -35,3 +35,27 @@ def test_missing_final_newline(spark, tmp_path):
     p.write_text("artist,total_playcount\nA,5\nB,3", encoding="utf-8")
     back = read_report_csv(spark, str(p), "artist string, total_playcount bigint").collect()
     assert [(r.position, r.artist, r.total_playcount) for r in back] == [(1, "A", 5), (2, "B", 3)]
+
+
+def test_a_later_process_replaces_reports_but_no_other_file(spark):
+    import subprocess
+    import sys
+
+    out = f"{checkpoint_root(spark)}/csv-{uuid.uuid4().hex[:8]}".replace("file:", "")
+    code = f"""
+from chartlab.session import build_session
+from chartlab.sources.csv_reports import write_report_csv
+spark = build_session(master="local[1]")
+write_report_csv(spark.createDataFrame([("old", 1)], "album string, frequency bigint"), {out!r}, "album_frequency")
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=str(__import__("pathlib").Path(__file__).parents[1]))
+    df = spark.createDataFrame([("new", 2)], "album string, frequency bigint")
+    path = write_report_csv(df, out, "album_frequency")
+    assert open(path, encoding="utf-8").read() == "album,frequency\nnew,2\n"
+    with open(f"{out}/notes.csv", "w", encoding="utf-8") as f:
+        f.write("mine")
+    try:
+        write_report_csv(df, out, "notes")
+    except FileExistsError:
+        pass
+    assert open(f"{out}/notes.csv", encoding="utf-8").read() == "mine"

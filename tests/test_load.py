@@ -232,3 +232,18 @@ def test_landing_dedupes_across_batches(spark):
     assert got == sorted([("stats", i) for i in range(1, 6)] + [("track", i) for i in range(1, 7)])
     again = jobs.land_responses(spark, {"track": t_landing, "stats": s_landing}, f"{store.root}/landed", ck, 1)
     assert again.count() == 11
+
+
+def test_a_tried_song_without_a_hit_loses_leftover_track_values(spark):
+    from chartlab.schemas import SONGS
+
+    columns = "song_id bigint"
+    # Made-up songs: neither has a track id, both have leftovers, and only song 1 was tried.
+    songs = spark.createDataFrame([(1, 5, "A", 1, None, 50, 1000, None, 1, 1999), (2, 6, "B", 1, None, 60, 2000, None, 0, 2001)], SONGS)
+    hits = spark.createDataFrame([], "song_id bigint, spotify_track_id string, spotify_track_popularity int, "
+                                 "spotify_duration_ms bigint, spotify_album_id string, album_name string, "
+                                 "spotify_explicit int, spotify_release_year int")
+    albums = spark.createDataFrame([], "spotify_album_id string, album_id bigint")
+    out = load.apply_track_hits(songs, hits, albums, spark.createDataFrame([(1,)], columns)).orderBy("song_id").collect()
+    assert tuple(out[0])[4:] == (None,) * 6
+    assert out[1]["spotify_track_popularity"] == 60

@@ -104,3 +104,13 @@ def test_outcomes(spark):
            for r in response_outcomes(track, stats).collect()}
     assert got == {("track", "hit"): (1, 1, 1), ("track", "empty"): (1, 1, 0), ("track", "invalid"): (1, 1, 0),
                    ("track", "error"): (1, 1, 0), ("track", "miss"): (1, 1, 0), ("stats", "empty"): (1, 1, 0)}
+
+
+def test_only_one_complete_json_value_counts(spark):
+    whole = json.dumps({"track": {"listeners": "5", "playcount": "7"}})
+    # Damaged on purpose: text after the value, a brace too many, a repeated key.
+    bodies = [whole, f" {whole}\n", whole + ' {"x":1}', whole + "}", whole + "] [1", whole + ', "x":1', "1 oops",
+              '"a" b', whole[:-1] + ',"track":1}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = [r.ok for r in R.with_parsed_body(df).orderBy("i").select(F.col("_v").isNotNull().alias("ok")).collect()]
+    assert got == [True, True] + [False] * 7
