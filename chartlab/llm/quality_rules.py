@@ -103,7 +103,7 @@ def fit_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> t
 
     Returns the log-odds of a good document before any vote, and for each rule the log-odds
     that its vote 1 or -1 adds. Abstaining adds nothing. Pseudo-counts state what is
-    expected of rules that have voted little: a false alarm on one good document in a hundred,
+    expected of rules that have voted little: a false alarm on one good document in a thousand,
     and an alarm on two bad ones in ten, as a bad document tends to break one rule only.
     """
     n_rules = len(RULES)
@@ -116,7 +116,7 @@ def fit_votes(counts: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> t
         for r in range(n_rules):
             votes = {(v, y): sum((g if y else 1 - g) * n for g, (p, n) in zip(good, counts) if p[r] == v)
                      for v in (1, -1) for y in (True, False)}
-            right = {True: (99 + votes[1, True]) / (100 + votes[1, True] + votes[-1, True]),
+            right = {True: (999 + votes[1, True]) / (1000 + votes[1, True] + votes[-1, True]),
                      False: (2 + votes[-1, False]) / (10 + votes[1, False] + votes[-1, False])}
             weights[r] = {0: 0.0, 1: math.log(right[True] / (1 - right[False])),
                           -1: math.log((1 - right[True]) / right[False])}
