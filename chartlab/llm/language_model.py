@@ -4,12 +4,16 @@ The model predicts each token from the one before it. A pair of tokens seen in t
 documents gets its relative frequency, discounted by Good-Turing estimates where counts are
 small. What the discounts free is shared among all tokens not seen after that context, in
 proportion to their own probability; the backoff weight that does so is computed exactly, so
-probabilities after any context sum to one. A text ends with an end token.
-
-Pair counts grow with the corpus and stay distributed: occurrences are packed per bucket, and a
-bucket counts and scores its own. The vocabulary is bounded by hashing words into a fixed
-number of symbols, so counts of single symbols and backoff weights are arrays of known size.
-A base score, from add-one estimates of single words, uses the words themselves.
+probabilities after any context sum to one. A text ends with an end token, which is also the
+context of the next text's first token.
+
+Documents are cut into tokens once, in blocks, and each block's distinct words and pairs are
+stored by bucket. Counts are added up per bucket into a table of counts. To score, a bucket's
+blocks stream past its part of that table, one at a time, so a word that makes up a third of the
+corpus takes no more memory than a rare one; buckets with many tokens are dealt out in several
+shares, each with a copy of the counts. The vocabulary of the pairs is bounded by hashing words
+into a fixed number of symbols. A base score, from add-one estimates of single words, uses the
+words themselves.
 """
 
 from __future__ import annotations
@@ -20,126 +24,136 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlab.llm.tables import documents, ship, written
 
-SYMBOLS = 1 << 20             # hashed vocabulary; 0 is the end of a text
-BEGIN = SYMBOLS               # context of a text's first token
+SYMBOL_BITS = 20              # the vocabulary of pairs: the leading bits of a word's key
 TOP = 5                       # counts above this are taken as they are
-BUCKET_TOKENS = 1_500_000     # occurrences per bucket, about
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_END = np.uint64(xxhash.xxh3_64_intdigest(b" "))
+BLOCK_BYTES = 12_000_000      # text per block, about
+BUCKET_TOKENS = 4_000_000     # tokens per bucket, and per share of a bucket, about
+_END = xxhash.xxh3_64_intdigest(b" ")
+_DOC = np.uint64(20)          # bits for a document's place in its block
+_SMALL = [f"n{r}" for r in range(1, TOP + 2)]
 
 
 def word_keys(text: bytes | None) -> np.ndarray:
     """64-bit keys of a text's words, with A-Z as a-z, and of the end token."""
     words = text.lower().split() if text else []
     keys = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.append(keys, _END)
+    return np.append(keys, np.uint64(_END))
 
 
 def symbols(keys: np.ndarray) -> np.ndarray:
-    return np.where(keys == _END, 0, 1 + keys % np.uint64(SYMBOLS - 1)).astype(np.int64)
+    return keys >> np.uint64(64 - SYMBOL_BITS)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """An array in few bytes; those of equal weight stand together, which compresses best."""
+    turned = values.view(np.uint8).reshape(len(values), -1).T.copy()
+    return len(values).to_bytes(8, "little") + pa.compress(turned, "zstd", asbytes=True)
 
 
-def pairs(keys: np.ndarray) -> np.ndarray:
-    """Each token's symbol with the one before it, as one number."""
-    now = symbols(keys)
-    return (np.append(BEGIN, now[:-1]) << 20 | now).astype(np.uint64)
+def expand(packed: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    body = pa.decompress(packed[8:], n * width, "zstd", asbytes=True)
+    return np.frombuffer(body, np.uint8).reshape(width, n).T.copy().view(kind).ravel()
 
 
-def _count_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SYMBOLS + 1, np.int64)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     for batch in batches:
-        for text, train in zip(batch.column("text").to_pylist(), batch.column("train").to_pylist()):
-            if train:
-                np.add.at(total, symbols(word_keys(text)), 1)
-                total[BEGIN] += 1
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbol", "n"])
+        texts = batch.column("text").to_pylist()
+        block = np.cumsum([len(t) for t in texts]) // BLOCK_BYTES + np.arange(len(texts)) // (1 << 16)
+        edges = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(texts)).tolist()
+        for s, e in zip(edges, edges[1:]):
+            yield batch.slice(s, e - s), texts[s:e]
 
 
-def _pack(kind: str, buckets: int):
-    """Per batch of documents and bucket, one row with the bucket's tokens or pairs: sorted
-    keys as differences, and for each the document it is from."""
+def _pack(buckets: int, schema: pa.Schema):
+    """Per block, a row for each document, and one for each kind and bucket with its distinct
+    keys, their training counts, and in which documents they are how often."""
+    def rows(n: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
+                                           for f in schema], schema=schema)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1500):
-                batch = whole.slice(at, 1500)
-                found = [word_keys(t) if kind == "words" else pairs(word_keys(t)) for t in batch.column("text").to_pylist()]
-                doc = np.repeat(np.arange(len(found), dtype=np.uint16), [len(k) for k in found])
-                keys = np.concatenate(found)
-                bucket = (keys * _ODD >> np.uint64(33)) % np.uint64(buckets)
-                order = np.lexsort((keys, bucket))
-                keys, doc, bucket = keys[order], doc[order], bucket[order].astype(np.int64)
-                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)).tolist()
-                packed = []
-                for s, e in zip(edges, edges[1:]):
-                    inside, place = np.unique(doc[s:e], return_inverse=True)
-                    parts = [np.diff(keys[s:e], prepend=np.uint64(0)), place.astype(np.uint16),
-                             batch.column("key").to_numpy()[inside],
-                             batch.column("train").to_numpy(zero_copy_only=False)[inside].astype(np.uint8)]
-                    # Bytes of equal weight stand together, which compresses best.
-                    parts[0] = parts[0].view(np.uint8).reshape(-1, 8).T.copy()
-                    body = b"".join(p.tobytes() for p in parts)
-                    packed.append(np.array([e - s, len(inside), len(body)], np.int64).tobytes()
-                                  + pa.compress(body, "zstd", asbytes=True))
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array(packed, pa.binary())],
-                                                 ["bucket", "packed"])
+        number = TaskContext.get().partitionId() << 32
+        for batch, texts in _blocks(batches):
+            number += 1
+            found = [word_keys(t) for t in texts]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            train = batch.column("train").to_numpy(zero_copy_only=False).astype(np.int64)
+            yield rows(len(sizes), kind=np.zeros(len(sizes)), block=np.full(len(sizes), number), place=np.arange(len(sizes)),
+                       id=batch.column("id"), train=batch.column("train"), tokens=sizes)
+            distinct, rank = np.unique(np.concatenate(found), return_inverse=True)
+            doc = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+            now = symbols(distinct)[rank]
+            before = np.append(symbols(np.uint64(_END)), now[:-1])
+            for kind, key in ((1, rank.astype(np.uint64)), (2, before << np.uint64(SYMBOL_BITS) | now)):
+                uses, times = np.unique(key << _DOC | doc, return_counts=True)
+                key, place = uses >> _DOC, (uses & np.uint64((1 << 20) - 1)).astype(np.int64)
+                first = np.flatnonzero(np.diff(key, prepend=~key[0]))
+                key = distinct[key[first].astype(np.int64)] if kind == 1 else key[first]
+                count = np.add.reduceat(times * train[place], first)
+                lead = key >> np.uint64(64 - SYMBOL_BITS if kind == 1 else SYMBOL_BITS)
+                bucket = (lead * np.uint64(buckets) >> np.uint64(SYMBOL_BITS)).astype(np.int64)
+                edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
+                first = np.append(first, len(uses))
+                parts = [(slice(s, e), slice(first[s], first[e])) for s, e in zip(edges.tolist(), edges[1:].tolist())]
+                yield rows(len(parts), kind=np.full(len(parts), kind), block=np.full(len(parts), number), bucket=bucket[edges[:-1]],
+                           tokens=[times[u].sum() for _, u in parts],
+                           keys=[squeeze(np.diff(key[k], prepend=np.uint64(0))) for k, _ in parts],
+                           counts=[squeeze(count[k]) for k, _ in parts],
+                           spread=[squeeze(np.diff(first[k.start:k.stop + 1]).astype(np.uint32)) for k, _ in parts],
+                           places=[squeeze(place[u].astype(np.uint16)) for _, u in parts],
+                           times=[squeeze(times[u].astype(np.uint32)) for _, u in parts])
 
     return pack
 
 
-def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(keys, document keys, whether the document is for training) of all tokens of a bucket."""
-    out = []
-    for blob in packed:
-        n, docs, size = np.frombuffer(blob[:24], np.int64).tolist()
-        body = pa.decompress(blob[24:], size, "zstd", asbytes=True)
-        keys = np.cumsum(np.frombuffer(body, np.uint8, 8 * n).reshape(8, n).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
-        place = np.frombuffer(body, np.uint16, n, 8 * n)
-        key = np.frombuffer(body, np.int64, docs, 10 * n)
-        train = np.frombuffer(body, np.uint8, docs, 10 * n + 8 * docs)
-        out.append((keys, key[place], train[place].astype(bool)))
-    return tuple(np.concatenate(c) for c in zip(*out))
-
-
-def _per_bucket(handle):
-    """Apply ``handle`` to the tokens of each bucket; batches come sorted by bucket."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, held = None, []
-        for batch in batches:
-            for bucket, packed in zip(batch["bucket"], batch["packed"]):
-                if bucket != now and held:
-                    yield handle(*_unpack(held))
-                    held = []
-                now = bucket
-                held.append(packed)
-        if held:
-            yield handle(*_unpack(held))
-
-    return run
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(expand(packed, np.uint64), dtype=np.uint64)
 
 
-def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct keys, index of each token's key, training count per distinct key)."""
-    distinct, back = np.unique(keys, return_inverse=True)
-    return distinct, back, np.bincount(back, train, len(distinct)).astype(np.int64)
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    return [distinct], [np.bincount(back, np.concatenate(counts), len(distinct)).astype(np.int64)]
 
 
-def _sums(docs: np.ndarray, **values: np.ndarray) -> pd.DataFrame:
-    key, back = np.unique(docs, return_inverse=True)
-    return pd.DataFrame({"key": key, "tokens": np.bincount(back)} | {
-        name: np.bincount(back, value) for name, value in values.items()})
+def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per kind and bucket with all its keys and counts; rows come sorted by these."""
+    now, keys, counts, tokens = None, [], [], 0
 
+    def finish() -> pd.DataFrame:
+        [key], [count] = _added(keys, counts)
+        small = np.bincount(np.minimum(count, TOP + 2), minlength=TOP + 3)[1:TOP + 2]
+        return pd.DataFrame({"kind": [now[0]], "bucket": [now[1]], "shares": [1 + tokens // BUCKET_TOKENS],
+                             "keys": [squeeze(np.diff(key, prepend=np.uint64(0)))], "counts": [squeeze(count)],
+                             "total": [count.sum()], "known": [(count > 0).sum()]} | {n: [v] for n, v in zip(_SMALL, small)})
 
-def _score_words(keys: np.ndarray, docs: np.ndarray, train: np.ndarray) -> pd.DataFrame:
-    _, back, count = _counted(keys, train)
-    sums = _sums(docs, base=np.log10(count + 1.0)[back], known=(count > 0)[back])
-    distinct = pd.DataFrame({"key": [0], "tokens": [0], "base": [0.0], "known": [0.0], "vocabulary": [(count > 0).sum()]})
-    return pd.concat([sums.assign(vocabulary=0), distinct])
+    for batch in batches:
+        for kind, bucket, size, key, count in batch.itertuples(index=False):
+            if (kind, bucket) != now and keys:
+                yield finish()
+                keys, counts, tokens = [], [], 0
+            now = kind, bucket
+            keys.append(_keys(key))
+            counts.append(expand(count, np.int64))
+            tokens += size
+            if sum(map(len, keys[1:])) > max(1_000_000, len(keys[0])):
+                keys, counts = _added(keys, counts)
+    if keys:
+        yield finish()
+
+
+def _symbol_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for key, count in batch.itertuples(index=False):
+            symbol, back = np.unique(symbols(_keys(key)), return_inverse=True)
+            yield pd.DataFrame({"symbol": symbol.astype(np.int64), "n": np.bincount(back, expand(count, np.int64)).astype(np.int64)})
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -157,7 +171,6 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 def single_probabilities(counts: np.ndarray) -> np.ndarray:
     """Probability of each symbol by itself: discounted counts, and what that frees for symbols
     never seen, in equal parts. Without such symbols, the counts share it."""
-    counts = counts[:SYMBOLS]
     factor = discounts(np.bincount(np.minimum(counts, TOP + 2), minlength=TOP + 3)[1:TOP + 2])
     mass = counts * factor[np.minimum(counts, TOP + 1)]
     unseen = counts == 0
@@ -166,30 +179,63 @@ def single_probabilities(counts: np.ndarray) -> np.ndarray:
     return mass / mass.sum()
 
 
-def _contexts(single: np.ndarray):
-    """Per context of a bucket: how many pairs have each small count, and the probability that
-    the tokens seen after it have by themselves."""
-    def contexts(keys: np.ndarray, docs: np.ndarray, train: np.ndarray) -> pd.DataFrame:
-        distinct, _, count = _counted(keys[train], train[train])
-        context, back = np.unique(distinct >> np.uint64(20), return_inverse=True)
-        columns = {f"n{r}": np.bincount(back, count == r, len(context)).astype(np.int64) for r in range(1, TOP + 2)}
-        mass = np.bincount(back, single[(distinct & np.uint64(SYMBOLS - 1)).astype(np.int64)], len(context))
-        return pd.DataFrame({"context": context.astype(np.int64)} | columns | {"mass": mass})
+def pair_probabilities(keys: np.ndarray, counts: np.ndarray, single: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Probability of each pair's token after its context. ``keys`` has all pairs seen in
+    training of every context in it; a pair with count 0 backs off to the token by itself."""
+    context, back = np.unique(keys >> np.uint64(SYMBOL_BITS), return_inverse=True)
+    alone = single[(keys & np.uint64((1 << SYMBOL_BITS) - 1)).astype(np.int64)]
+    reduced = counts * factor[np.minimum(counts, TOP + 1)]
+    # One more than was seen, so that contexts without small counts free something too.
+    total = np.bincount(back, counts, len(context)) + 1
+    freed = total - np.bincount(back, reduced, len(context))
+    backoff = freed / np.maximum(1 - np.bincount(back, alone * (counts > 0), len(context)), 1e-12)
+    return np.where(counts > 0, reduced, backoff[back] * alone) / total[back]
 
-    return contexts
 
-
-def _score_pairs(counts: np.ndarray, single: np.ndarray, factor: np.ndarray, backoff: np.ndarray):
-    def score(keys: np.ndarray, docs: np.ndarray, train: np.ndarray) -> pd.DataFrame:
-        distinct, back, count = _counted(keys, train)
-        context, token = (distinct >> np.uint64(20)).astype(np.int64), (distinct & np.uint64(SYMBOLS - 1)).astype(np.int64)
-        chance = np.where(count > 0, count * factor[np.minimum(count, TOP + 1)] / (counts[context] + 1.0),
-                          backoff[context] * single[token])
-        return _sums(docs, score=np.log10(chance)[back])
+def _score(single, factor: np.ndarray):
+    """Per block and bucket, the sums over each document's tokens. A bucket's counts come first,
+    then its blocks."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for kind, block, key, count, spread, places, times in batch[
+                    ["kind", "block", "keys", "counts", "spread", "places", "times"]].itertuples(index=False):
+                if block < 0:
+                    table, seen = _keys(key), expand(count, np.int64)
+                    value = np.log10(seen + 1.0 if kind == 1 else pair_probabilities(table, seen, single.value, factor))
+                    continue
+                at = np.repeat(np.searchsorted(table, _keys(key)), expand(spread, np.uint32))
+                place, n = expand(places, np.uint16), expand(times, np.uint32)
+                inside, back = np.unique(place, return_inverse=True)
+                out.append((kind, block, squeeze(inside), squeeze(np.bincount(back, n * value[at])),
+                            squeeze(np.bincount(back, n * (seen[at] > 0)).astype(np.int64))))
+            yield pd.DataFrame(out, columns=["kind", "block", "places", "sums", "known"])
 
     return score
 
 
+def _add_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per document; rows come sorted by block."""
+    now = None
+
+    def finish() -> pd.DataFrame:
+        n = 1 + np.flatnonzero(sums[1])[-1]     # every document has an end token, which scores below 0
+        return pd.DataFrame({"block": now, "place": np.arange(n), "base": sums[0, :n], "score": sums[1, :n], "known": known[:n]})
+
+    for batch in batches:
+        for kind, block, places, part, seen in batch.itertuples(index=False):
+            if block != now:
+                if now is not None:
+                    yield finish()
+                now, sums, known = block, np.zeros((2, 1 << 16)), np.zeros(1 << 16, np.int64)
+            place = expand(places, np.uint16)
+            sums[kind - 1, place] += expand(part, np.float64)
+            if kind == 1:
+                known[place] += expand(seen, np.int64)
+    if now is not None:
+        yield finish()
+
+
 def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, train, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score and score (the model's log10 probability of the text).
@@ -200,57 +246,51 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     """
     ship(__name__)
     spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]++")) + 1
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
-                       F.xxhash64(F.col(id_col), text).alias("key"), text.cast("binary").alias("text"), size.alias("size"))
-    ids = written(rows.select("id", "train", "key", "size"), "documents")
-    tokens, all_tokens = ids.agg(F.sum(F.when(F.col("train"), F.col("size"))), F.sum("size")).first()
-    buckets = 1 + (all_tokens or 0) // BUCKET_TOKENS
-
-    table = (rows.select("text", "train").mapInArrow(_count_symbols, "symbol bigint, n bigint")
-             .groupBy("symbol").agg(F.sum("n").alias("n")).toArrow())    # at most SYMBOLS + 1 rows
-    counts = np.zeros(SYMBOLS + 1, np.int64)
-    counts[table["symbol"].to_numpy()] = table["n"].to_numpy()
-    single = single_probabilities(counts)
-    shared = spark.sparkContext.broadcast((counts, single))
-
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def bucketed(kind: str) -> DataFrame:
-        return (rows.select("text", "train", "key").mapInArrow(_pack(kind, buckets), "bucket bigint, packed binary")
-                .repartition(parts, "bucket").sortWithinPartitions("bucket"))
-
-    stored = written(bucketed("pairs"), "pairs").repartition(parts, "bucket").sortWithinPartitions("bucket")
-    small = [f"n{r}" for r in range(1, TOP + 2)]
-    contexts = (stored.mapInPandas(_per_bucket(lambda *t: _contexts(shared.value[1])(*t)),
-                                   "context bigint, " + "".join(f"{n} bigint, " for n in small) + "mass double")
-                .groupBy("context").agg(*[F.sum(n).alias(n) for n in small], F.sum("mass").alias("mass"))
-                .toArrow())     # at most SYMBOLS + 1 rows
-    at, seen = contexts["context"].to_numpy(), np.stack([contexts[n].to_numpy() for n in small])
-    factor = discounts(seen.sum(axis=1))
-    freed = 1 + sum(r * (1 - factor[r]) * seen[r - 1] for r in range(1, TOP + 1))
-    backoff = np.ones(SYMBOLS + 1)
-    backoff[at] = freed / (counts[at] + 1.0) / np.maximum(1 - contexts["mass"].to_numpy(), 1e-12)
-    weights = spark.sparkContext.broadcast((factor, backoff))
-
-    scored = (stored.mapInPandas(_per_bucket(lambda *t: _score_pairs(*shared.value, *weights.value)(*t)),
-                                 "key bigint, tokens bigint, score double")
-              .groupBy("key").agg(F.sum("tokens").alias("tokens"), F.sum("score").alias("score")))
-    base = written(bucketed("words").mapInPandas(_per_bucket(_score_words), "key bigint, tokens bigint, base double, "
-                                                 "known double, vocabulary bigint")
-                   .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("tokens", "base", "known", "vocabulary")]), "words")
-    vocabulary = base.agg(F.sum("vocabulary")).first()[0] or 0
-    known = base.filter("tokens > 0").select("key", "base", "known")
-    tokens = tokens or 0
-    # Sums are over all rows with the same id and text.
-    copies = F.round(F.col("tokens") / F.col("size"))
-    return (ids.join(scored, "key").join(known, "key")
-            .select(F.col("id").alias(id_col), "train", F.col("size").cast("bigint").alias("n_tokens"),
-                    F.round(F.col("known") / copies).cast("bigint").alias("n_known"),
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(train, F.lit(False)).alias("train"),
+                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    schema = StructType([*StructType.fromDDL("kind int, block bigint, place int"), rows.schema["id"], *StructType.fromDDL(
+        "train boolean, bucket bigint, tokens bigint, keys binary, counts binary, spread binary, places binary, times binary")])
+    arrow = pa.schema([("kind", pa.int32()), ("block", pa.int64()), ("place", pa.int32()),
+                       ("id", spark.createDataFrame([], schema).select("id").toArrow().schema.field(0).type),
+                       ("train", pa.bool_()), ("bucket", pa.int64()), ("tokens", pa.int64()),
+                       *((c, pa.binary()) for c in ("keys", "counts", "spread", "places", "times"))])
+    buckets = 1 + size // (6 * BUCKET_TOKENS)
+    stored = written(rows.mapInArrow(_pack(buckets, arrow), schema), "tokens")
+    blocks = stored.filter("kind > 0")
+
+    def dealt(df: DataFrame, *keys: str, order: tuple[str, ...] = ()) -> DataFrame:
+        return df.repartition(parts, *keys).sortWithinPartitions(*keys, *order)
+
+    counts = written(dealt(blocks.select("kind", "bucket", "tokens", "keys", "counts"), "kind", "bucket").mapInPandas(
+        _add_counts, "kind int, bucket bigint, shares bigint, keys binary, counts binary, total bigint, known bigint, "
+        + ", ".join(f"{n} bigint" for n in _SMALL)), "counts")
+    tokens, vocabulary = counts.filter("kind = 1").agg(F.sum("total"), F.sum("known")).first()
+    tokens, vocabulary = tokens or 0, vocabulary or 0
+    factor = discounts(np.array([n or 0 for n in counts.filter("kind = 2").agg(*map(F.sum, _SMALL)).first()]))
+    table = (counts.filter("kind = 1").select("keys", "counts").mapInPandas(_symbol_counts, "symbol bigint, n bigint")
+             .toArrow())    # at most one row per symbol, as buckets share none
+    by_symbol = np.zeros(1 << SYMBOL_BITS, np.int64)
+    by_symbol[table["symbol"].to_numpy()] = table["n"].to_numpy()
+    single = spark.sparkContext.broadcast(single_probabilities(by_symbol))
+
+    large = written(counts.filter("shares > 1").select("kind", "bucket", "shares"), "shares")
+    shared = (blocks.join(large, ["kind", "bucket"], "left")
+              .withColumn("share", F.pmod(F.xxhash64("block"), F.coalesce("shares", F.lit(1)))))
+    columns = ["kind", "bucket", "share", "block", "keys", "counts", "spread", "places", "times"]
+    first = counts.withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)))
+    none = F.lit(None).cast("binary")
+    both = (shared.withColumn("counts", none).select(columns)
+            .unionByName(first.select("kind", "bucket", "share", F.lit(-1).cast("bigint").alias("block"), "keys", "counts",
+                                      none.alias("spread"), none.alias("places"), none.alias("times"))))
+    sums = dealt(both, "kind", "bucket", "share", order=("block",)).mapInPandas(
+        _score(single, factor), "kind int, block bigint, places binary, sums binary, known binary")
+    scores = dealt(sums, "block").mapInPandas(_add_scores, "block bigint, place int, base double, score double, known bigint")
+    return (stored.filter("kind = 0").select("block", "place", "id", "train", "tokens").join(scores, ["block", "place"])
+            .select(F.col("id").alias(id_col), "train", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
                     F.lit(tokens).cast("bigint").alias("train_tokens"),
-                    (F.col("base") / copies - F.col("size") * F.log10(F.lit(float(tokens + vocabulary + 1)))).alias("base_score"),
-                    (F.col("score") / copies).alias("score")))
+                    (F.col("base") - F.col("tokens") * F.log10(F.lit(float(tokens + vocabulary + 1)))).alias("base_score"), "score"))
 
 
 def run_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

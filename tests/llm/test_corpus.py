@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -116,6 +117,21 @@ def test_language_model_probabilities(spark, rows, docs, empty):
     assert language_model.score_documents(empty, train).count() == 0
 
 
+def test_pair_probabilities_sum_to_one():
+    rng = np.random.default_rng(4)
+    single = language_model.single_probabilities(rng.poisson(0.3, 1 << language_model.SYMBOL_BITS))
+    keys = np.unique(rng.integers(0, 3 << language_model.SYMBOL_BITS, 500, dtype=np.uint64))
+    counts = rng.poisson(2, len(keys))
+    every = np.arange(3 << language_model.SYMBOL_BITS, dtype=np.uint64)
+    seen = np.zeros(len(every), np.int64)
+    seen[keys.astype(np.int64)] = counts
+    factor = language_model.discounts(np.bincount(counts, minlength=20)[1:language_model.TOP + 2])
+    chance = language_model.pair_probabilities(every, seen, single, factor)
+    assert np.allclose(chance.reshape(3, -1).sum(axis=1), 1)
+    some = language_model.pair_probabilities(keys, counts, single, factor)
+    assert np.allclose(some, chance[keys.astype(np.int64)])
+
+
 def test_mixture_meets_its_targets(spark, docs, empty):
     rng = random.Random(8)
     table = _table(spark, [(i, _prose(rng, rng.randint(5, 60)), "aa", "a" if i < 300 else "b" if i < 330 else None) for i in range(450)])
