@@ -1,6 +1,7 @@
 """The report queries: three global averages and four top-15 lists.
 
-Ties in every list are broken by name descending in binary (code point) order, so the
+Facts are added up per id before they meet a name, so an artist with a large share of all songs
+is one row in the join. Ties in every list are broken by name descending in binary (code point) order, so the
 lists are deterministic. Each ``*_SQL`` constant states the same result in DuckDB SQL over
 the stored tables, as a cross-check for tests.
 """
@@ -37,35 +38,35 @@ def summary_stats(songs: DataFrame, stats: DataFrame) -> DataFrame:
 
 def artist_playcounts(artists: DataFrame, stats: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top artists by total play count; statistics join artists by their own artist_id."""
-    totals = (stats.select("artist_id", "playcount")
-              .join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
-              .groupBy("artist").agg(F.sum("playcount").alias("total_playcount")))
+    by_id = stats.groupBy("artist_id").agg(F.sum("playcount").alias("total"))
+    totals = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
+              .groupBy("artist").agg(F.sum("total").alias("total_playcount")))
     return top_k(totals, [F.desc("total_playcount"), F.desc("artist")], k)
 
 
 def avg_artist_ranks(songs: DataFrame, artists: DataFrame, k: int = TOP_K) -> DataFrame:
     """Artists with the lowest mean rank over all their songs, ascending."""
-    means = (songs.select("artist_id", "rank")
-             .join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
-             .groupBy("artist").agg(F.avg("rank").alias("avg_rank")))
+    by_id = songs.groupBy("artist_id").agg(F.sum("rank").alias("total"), F.count("rank").alias("n"))
+    means = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
+             .groupBy("artist").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_rank")))
     return top_k(means, [F.asc("avg_rank"), F.desc("artist")], k)
 
 
 def artist_frequency(songs: DataFrame, artists: DataFrame, k: int = TOP_K,
                      max_rank: int = MAX_RANK) -> DataFrame:
     """Artists with the most songs ranked ``max_rank`` or better, descending."""
-    counts = (songs.filter(F.col("rank") <= max_rank).select("artist_id")
-              .join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
-              .groupBy("artist").agg(F.count(F.lit(1)).alias("frequency")))
+    by_id = songs.filter(F.col("rank") <= max_rank).groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
+              .groupBy("artist").agg(F.sum("n").alias("frequency")))
     return top_k(counts, [F.desc("frequency"), F.desc("artist")], k)
 
 
 def album_frequency(songs: DataFrame, albums: DataFrame, k: int = TOP_K,
                     max_rank: int = MAX_RANK) -> DataFrame:
     """Album names with the most songs ranked ``max_rank`` or better; equal names count together."""
-    counts = (songs.filter(F.col("rank") <= max_rank).select("album_id")
-              .join(albums.select("album_id", F.col("album_name").alias("album")), "album_id")
-              .groupBy("album").agg(F.count(F.lit(1)).alias("frequency")))
+    by_id = songs.filter(F.col("rank") <= max_rank).groupBy("album_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (by_id.join(albums.select("album_id", F.col("album_name").alias("album")), "album_id")
+              .groupBy("album").agg(F.sum("n").alias("frequency")))
     return top_k(counts, [F.desc("frequency"), F.desc_nulls_last("album")], k)
 
 
