@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlab.operators.keys import assign_ids, next_id_base
 from chartlab.schemas import TRACK_COLUMNS
-from chartlab.sources.responses import latest_responses, with_stats_decoded, with_track_decoded
+from chartlab.sources.responses import with_stats_decoded, with_track_decoded
 
 TRACK_COLUMN_NAMES = [n for n, _ in TRACK_COLUMNS]
 
@@ -49,28 +49,24 @@ def name_to_id(artists: DataFrame, names: DataFrame | None = None) -> DataFrame:
     return artists.groupBy(F.col("name").alias("artist")).agg(F.min("artist_id").alias("artist_id"))
 
 
-def artist_get_or_create(candidates: DataFrame, artists: DataFrame, max_rows: int | None = None) -> DataFrame:
+def artist_get_or_create(candidates: DataFrame, artists: DataFrame) -> DataFrame:
     """(artist, artist_id, is_new) for each artist of ``candidates``. Stored names keep their
-    id; other names get new ids after the current maximum, in order of first arrival.
-    ``max_rows`` bounds the number of candidates when it is known (a capped run)."""
+    id; other names get new ids after the current maximum, in order of first arrival."""
     first = candidates.groupBy("artist").agg(F.min(F.struct("page_id", "row_pos")).alias("a"))
     joined = first.join(name_to_id(artists, first), "artist", "left")
     known = joined.filter(F.col("artist_id").isNotNull()).select(
         "artist", "artist_id", F.lit(False).alias("is_new"))
     fresh = (joined.filter(F.col("artist_id").isNull())
              .select("artist", F.col("a.page_id").alias("page_id"), F.col("a.row_pos").alias("row_pos")))
-    fresh = assign_ids(fresh, ["page_id", "row_pos"], next_id_base(artists, "artist_id"), "artist_id",
-                       max_rows=max_rows)
+    fresh = assign_ids(fresh, ["page_id", "row_pos"], next_id_base(artists, "artist_id"), "artist_id")
     return known.unionByName(fresh.select("artist", "artist_id", F.lit(True).alias("is_new")))
 
 
-def songs_to_add(candidates: DataFrame, artist_ids: DataFrame, songs: DataFrame,
-                 max_rows: int | None = None) -> DataFrame:
+def songs_to_add(candidates: DataFrame, artist_ids: DataFrame, songs: DataFrame) -> DataFrame:
     """(song_id, rank, title, artist_id, artist) for each candidate, with new song ids after
     the current maximum in order of first arrival."""
     keyed = candidates.join(artist_ids.select("artist", "artist_id"), "artist")
-    added = assign_ids(keyed, ["page_id", "row_pos"], next_id_base(songs, "song_id"), "song_id",
-                       max_rows=max_rows)
+    added = assign_ids(keyed, ["page_id", "row_pos"], next_id_base(songs, "song_id"), "song_id")
     return added.select("song_id", F.col("rank").cast("int"), "title", "artist_id", "artist")
 
 
@@ -126,15 +122,21 @@ def _batch(df: DataFrame, batch_size: int | None, after_song_id: int | None) ->
     return df
 
 
+def _chosen(decoded: DataFrame, value: str, latest: bool) -> DataFrame:
+    """One decoded response per request key. Bodies are decoded where they are read, so only
+    the few decoded fields are shuffled; re-delivered copies can't change which id is highest."""
+    if latest:
+        return decoded.groupBy("title", "artist").agg(F.max_by(value, "response_id").alias(value))
+    return (decoded.filter(F.col(value).isNotNull())
+            .groupBy("title", "artist").agg(F.min_by(value, "response_id").alias(value)))
+
+
 def chosen_track_responses(responses: DataFrame, latest: bool = True) -> DataFrame:
     """(title, artist, t) per exact request key: the decoded latest response (NULL t for a
     miss), or with ``latest=False`` the earliest response that is a hit."""
-    if latest:
-        return with_track_decoded(latest_responses(responses).select("title", "artist", "body")) \
-            .select("title", "artist", "t")
-    return (with_track_decoded(responses.select("title", "artist", "response_id", "body"))
-            .filter(F.col("t").isNotNull())
-            .groupBy("title", "artist").agg(F.min_by("t", "response_id").alias("t")))
+    decoded = with_track_decoded(responses.select("title", "artist", "response_id", "body")) \
+        .select("title", "artist", "response_id", "t")
+    return _chosen(decoded, "t", latest)
 
 
 def track_hits(pending: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def track_hits(pending: DataFrame, chosen: DataFrame) -> DataFrame:
             .filter(F.col("t").isNotNull()).select("song_id", "t.*"))
 
 
-def album_get_or_create(hits: DataFrame, albums: DataFrame, max_rows: int | None = None) -> DataFrame:
+def album_get_or_create(hits: DataFrame, albums: DataFrame) -> DataFrame:
     """(album_id, spotify_album_id, album_name, is_new) per external album id of ``hits``.
     Stored ids keep their album_id and name; others get new ids, named after the hit of the
     lowest song_id."""
@@ -157,8 +159,7 @@ def album_get_or_create(hits: DataFrame, albums: DataFrame, max_rows: int | None
         F.col("s.album_id").alias("album_id"), "spotify_album_id", F.col("s.album_name").alias("album_name"),
         F.lit(False).alias("is_new"))
     fresh = joined.filter(F.col("s").isNull()).select("spotify_album_id", "album_name", "first_song")
-    fresh = assign_ids(fresh, ["first_song", "spotify_album_id"], next_id_base(albums, "album_id"), "album_id",
-                       max_rows=max_rows)
+    fresh = assign_ids(fresh, ["first_song", "spotify_album_id"], next_id_base(albums, "album_id"), "album_id")
     return known.unionByName(fresh.select("album_id", "spotify_album_id", "album_name",
                                           F.lit(True).alias("is_new")))
 
@@ -182,12 +183,9 @@ def apply_track_hits(songs: DataFrame, hits: DataFrame, album_ids: DataFrame,
 def chosen_stats_responses(responses: DataFrame, latest: bool = True) -> DataFrame:
     """(title, artist, s) per exact request key: the decoded latest response (NULL s for a
     miss), or with ``latest=False`` the earliest response that is a hit."""
-    if latest:
-        return with_stats_decoded(latest_responses(responses).select("title", "artist", "body")) \
-            .select("title", "artist", "s")
-    return (with_stats_decoded(responses.select("title", "artist", "response_id", "body"))
-            .filter(F.col("s").isNotNull())
-            .groupBy("title", "artist").agg(F.min_by("s", "response_id").alias("s")))
+    decoded = with_stats_decoded(responses.select("title", "artist", "response_id", "body")) \
+        .select("title", "artist", "response_id", "s")
+    return _chosen(decoded, "s", latest)
 
 
 def stats_hits(pending: DataFrame, chosen: DataFrame) -> DataFrame:

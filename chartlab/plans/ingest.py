@@ -57,7 +57,7 @@ def ingest_entries(store: TableStore, entries: DataFrame, batch_size: int | None
     # Candidates and new ids are written to the run folder: each is computed once, later
     # steps read them back, and a lost executor never sends the job back to the pages.
     candidates = store.materialize(load.first_arrivals(fresh), "candidates")
-    ids = store.materialize(load.artist_get_or_create(candidates, artists, batch_size), "artist_ids")
+    ids = store.materialize(load.artist_get_or_create(candidates, artists), "artist_ids")
     new_artists = ids.filter("is_new").select("artist_id", F.col("artist").alias("name"))
     artists_added = new_artists.count()
     if artists_added:
@@ -65,7 +65,7 @@ def ingest_entries(store: TableStore, entries: DataFrame, batch_size: int | None
     if not write_songs:
         return IngestRun(candidates.limit(0), 0, artists_added)
     artist_ids = load.name_to_id(store.read("artists", ARTISTS), candidates)
-    added = store.materialize(load.songs_to_add(candidates, artist_ids, songs, batch_size), "songs_added")
+    added = store.materialize(load.songs_to_add(candidates, artist_ids, songs), "songs_added")
     songs_added = added.count()
     if songs_added:
         store.write("songs", added.select("song_id", "rank", "title", "artist_id"))

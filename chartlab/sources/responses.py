@@ -135,16 +135,16 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def track_response_decode(responses: DataFrame) -> DataFrame:
     """Every distinct track-search response as a hit with its attributes, or a miss."""
-    d = with_track_decoded(distinct_responses(responses).select("response_id", "title", "artist", "body"))
-    return d.select("response_id", "title", "artist", F.col("t").isNotNull().alias("hit"),
-                    *[F.col(f"t.{c}").alias(c) for c in TRACK_FIELDS])
+    d = with_track_decoded(responses.select("response_id", "title", "artist", "body"))
+    return distinct_responses(d.select("response_id", "title", "artist", F.col("t").isNotNull().alias("hit"),
+                                       *[F.col(f"t.{c}").alias(c) for c in TRACK_FIELDS]))
 
 
 def stats_response_decode(responses: DataFrame) -> DataFrame:
     """Every distinct statistics response as a hit with listeners and play count, or a miss."""
-    d = with_stats_decoded(distinct_responses(responses).select("response_id", "title", "artist", "body"))
-    return d.select("response_id", "title", "artist", F.col("s").isNotNull().alias("hit"),
-                    F.col("s.listeners").alias("listeners"), F.col("s.playcount").alias("playcount"))
+    d = with_stats_decoded(responses.select("response_id", "title", "artist", "body"))
+    return distinct_responses(d.select("response_id", "title", "artist", F.col("s").isNotNull().alias("hit"),
+                                       F.col("s.listeners").alias("listeners"), F.col("s.playcount").alias("playcount")))
 
 
 def latest_responses_sql(table: str) -> str:

@@ -10,15 +10,28 @@ from chartlab.sources.store import TableStore
 
 
 def test_assign_ids_dense_ordered_any_partitioning(spark):
-    rows = [(p, r) for p in (5, 700, 701, 90000, 3) for r in (2, 1, 3)]
+    rows = [(p, r) for p in (5, 700, 701, 90000, 3, 1 << 60, -4) for r in (2, 1, 3)]
     for parts in (1, 7):
         df = spark.createDataFrame(rows, "page_id bigint, row_pos int").repartition(parts)
-        out = assign_ids(df, ["page_id", "row_pos"], F.lit(100).cast("bigint"), "id", bucket_width=256)
+        out = assign_ids(df, ["page_id", "row_pos"], F.lit(100).cast("bigint"), "id")
         got = [(r.page_id, r.row_pos, r.id) for r in out.orderBy("id").collect()]
         assert [g[2] for g in got] == list(range(101, 101 + len(rows)))
         assert [(g[0], g[1]) for g in got] == sorted(rows)
 
 
+def test_assign_ids_over_many_partitions(spark):
+    # Without merging of small partitions, rows spread over all of them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(5000).select((F.col("id") * 7919 % 5000 * 1000003).alias("page_id"), F.lit("x").alias("v"))
+        out = assign_ids(df, ["page_id"], F.lit(0).cast("bigint"), "new_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.new_id, r.page_id) for r in out) == [(i + 1, i * 1000003) for i in range(5000)]
+    empty = assign_ids(df.limit(0), ["page_id"], F.lit(0).cast("bigint"), "new_id")
+    assert empty.columns == ["page_id", "v", "new_id"] and empty.count() == 0
+
+
 def _store(spark, seeds=None):
     return TableStore(spark, f"{checkpoint_root(spark)}/test-store-{uuid.uuid4().hex[:8]}", seeds)
 
