@@ -1,7 +1,7 @@
 """Quality classifier on learned subword embeddings.
 
-A text is the average of the vectors of its words and of the character n-grams inside them,
-hashed into a fixed number of buckets, with a softmax over the two classes on top. Vectors and
+A text is the average of the vectors of its words, word pairs and the character n-grams inside
+words, hashed into a fixed number of buckets, with a softmax over the two classes on top. Vectors and
 output weights are learned together by stochastic gradient descent in numpy, on a bounded
 sample of labelled documents. As the output is linear in the average, scoring needs one number
 per bucket: a text's odds are the average of its buckets' numbers.
@@ -23,8 +23,9 @@ _MIX = np.random.default_rng(5).integers(1, 1 << 32, 64, dtype=np.uint32) | np.u
 
 
 def features(text: str | None) -> np.ndarray:
-    """Bucket numbers of a text's words and character n-grams, repeats included. An n-gram may
-    begin with the space before a word but holds no other."""
+    """Bucket numbers of a text's words, pairs of neighbouring words and character n-grams,
+    repeats included. A character n-gram may begin with the space before a word but holds no
+    other."""
     codes = np.frombuffer((" " + (text or "") + " ").encode("utf-32-le", "replace"), np.uint32)
     gap = codes <= 32
     gaps = np.cumsum(gap, dtype=np.int32)
@@ -41,7 +42,10 @@ def features(text: str | None) -> np.ndarray:
         lengths = np.flatnonzero(gap[1:] & ~gap[:-1]) + 1 - starts
         place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         mixed = (codes[~gap] + np.uint32(7)) * _MIX[place & 63]
-        found.append(np.add.reduceat(mixed ^ (mixed >> np.uint32(13)), np.cumsum(lengths) - lengths, dtype=np.uint32) * _MIX[30])
+        words = np.add.reduceat(mixed ^ (mixed >> np.uint32(13)), np.cumsum(lengths) - lengths, dtype=np.uint32) * _MIX[30]
+        # Pairs are hashed by difference, so all words that follow themselves share a bucket.
+        pairs = words[1:] - words[:-1] + _MIX[31]
+        found += [words, pairs * _MIX[32]]
     return np.concatenate(found) >> np.uint32(32 - BUCKET_BITS) if found else np.empty(0, np.uint32)
 
 
