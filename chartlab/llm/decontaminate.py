@@ -18,7 +18,7 @@ from chartlab.llm.tables import documents, written
 
 MASKS = ("111010011", "110011101")     # 1: the word counts, 0: it is ignored
 MIN_OVERLAP = 0.8                      # share of a passage's words that must agree
-BLOCK_SEEDS = 200_000                  # seeds of test passages that one join holds in memory
+BLOCK_SEEDS = 1_000_000                # seeds of test passages that one join holds in memory
 _SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -57,34 +57,37 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     spark, span = docs.sparkSession, len(masks[0])
     items = benchmark.select(F.col(item_id_col).alias("item_id"), plain_words(F.col(item_text_col)).alias("w"))
     items = written(items.select("item_id", F.size("w").alias("n_words"), _hashed(F.col("w")).alias("item"))
-                    .filter(F.col("n_words") >= span).distinct(), "passages")
+                    .filter(F.col("n_words") >= span).distinct()
+                    .withColumn("item_key", F.monotonically_increasing_id()), "passages")
     total = items.agg(F.sum("n_words")).first()[0] or 0
     blocks = 1 + total * len(masks) // block_seeds
     result = None
     for block in range(blocks):
         chosen = items if blocks == 1 else items.filter(
-            F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        seeds = (_seeds(chosen.select("item_id", "item"), "item", "item_at", masks)
-                 .groupBy("seed").agg(F.collect_list(F.struct("item_id", "item", "item_at")).alias("items")))
-        found = _hits(docs, seeds, id_col, text_col, masks, min_overlap)
+            F.pmod(F.xxhash64("item_key"), F.lit(blocks)) == block)
+        found = _hits(docs, chosen, id_col, text_col, masks, min_overlap)
         result = found if result is None else result.union(found)
     return (result.groupBy("id", "text_hash", "item_id", "n_words").agg(F.max("n_matched").alias("n_matched"))
             .select(F.col("id").alias(id_col), "text_hash", "item_id", "n_matched", "n_words"))
 
 
-def _hits(docs: DataFrame, seeds: DataFrame, id_col: str, text_col: str, masks: tuple[str, ...],
+def _hits(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, masks: tuple[str, ...],
           min_overlap: float) -> DataFrame:
+    # Seeds name their passage and place; the passage's words are looked up for hits only.
+    seeds = (_seeds(items.select("item_key", "item"), "item", "item_at", masks)
+             .groupBy("seed").agg(F.collect_list(F.struct("item_key", "item_at")).alias("items")))
     hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
                          _hashed(plain_words(F.col(text_col))).alias("doc"))
     hits = (_seeds(hashed, "doc", "doc_at", masks)
             .join(F.broadcast(seeds), "seed")
-            .select("id", "text_hash", "doc", "doc_at", F.explode("items").alias("i")))
-    start = F.col("doc_at") - F.col("i.item_at")
-    laid_over = F.zip_with(F.slice("doc", F.greatest(start, F.lit(0)) + 1, F.size("i.item")),
-                           F.slice("i.item", F.greatest(-start, F.lit(0)) + 1, F.size("i.item")),
+            .select("id", "text_hash", "doc", "doc_at", F.inline("items"))
+            .join(F.broadcast(items), "item_key"))
+    start = F.col("doc_at") - F.col("item_at")
+    laid_over = F.zip_with(F.slice("doc", F.greatest(start, F.lit(0)) + 1, F.size("item")),
+                           F.slice("item", F.greatest(-start, F.lit(0)) + 1, F.size("item")),
                            lambda a, b: F.coalesce(a == b, F.lit(False)))
     matched = F.size(F.filter(laid_over, lambda same: same))
-    return (hits.select("id", "text_hash", F.col("i.item_id").alias("item_id"), F.size("i.item").alias("n_words"),
+    return (hits.select("id", "text_hash", "item_id", "n_words",
                         matched.alias("n_matched"))
             .filter(F.col("n_matched") >= min_overlap * F.col("n_words")))
 
