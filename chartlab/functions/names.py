@@ -26,8 +26,8 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
-def clean_artist(raw: Column) -> Column:
-    """Reduce a raw chart credit to its main-artist name. NULL stays NULL, '' stays ''."""
+def plain_credit(raw: Column) -> Column:
+    """A raw chart credit with every separator as `` & `` and glued words and white space tidied."""
     s = strip_ws(raw)
     s = strip_ws(F.regexp_replace(s, _COLON_SUFFIX, ""))
     s = F.regexp_replace(s, _SEPARATORS, " & ")
@@ -36,8 +36,18 @@ def clean_artist(raw: Column) -> Column:
     s = F.regexp_replace(s, _GLUED_WORD, "$1,$2")
     s = F.regexp_replace(s, ",And", " And")
     s = F.regexp_replace(s, ",", "")
-    s = strip_ws(F.regexp_replace(s, rf"(?U){WS}+", " "))
-    return strip_ws(F.substring_index(s, " & ", 1))
+    return strip_ws(F.regexp_replace(s, rf"(?U){WS}+", " "))
+
+
+def clean_artist(raw: Column) -> Column:
+    """Reduce a raw chart credit to its main-artist name. NULL stays NULL, '' stays ''."""
+    return strip_ws(F.substring_index(plain_credit(raw), " & ", 1))
+
+
+def other_artists(credit: Column) -> Column:
+    """The distinct names that follow the main artist in a ``plain_credit``, as an array."""
+    rest = F.when(F.contains(credit, F.lit(" & ")), F.regexp_replace(credit, r"(?s)\A.*? & ", "")).otherwise("")
+    return F.array_distinct(F.array_remove(F.transform(F.split(rest, "&"), strip_ws), ""))
 
 
 def fold_key(c: Column) -> Column:

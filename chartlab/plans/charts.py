@@ -46,20 +46,23 @@ def run_chart_page_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.chart_page_latest(Tables(spark, data_dir).chart_pages)
 
 
-def chart_positions_of(pages: DataFrame) -> DataFrame:
-    """The weekly chart history of ``pages``: entries of the latest fetch of each url.
+def parsed_pages(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(page_id and url of every page, chart rows of every page). Pages are parsed where they
+    are read, once, and only the parsed rows are written and used from then on."""
+    pages = Tables(spark, data_dir).chart_pages
+    return pages.select("page_id", "url"), _write_and_read(chart_rows(pages), f"{run_dir}/chart_rows")
+
 
-    Every page is parsed where it is read and only the parsed rows meet the chosen page ids,
-    so html never crosses the network; parsing the few superseded fetches costs less than
-    shuffling all html to select pages first."""
-    return history.chart_positions(history.chart_page_latest(pages), chart_rows(pages))
+def history_of(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """The weekly chart history: entries of the latest fetch of each url."""
+    return history.chart_positions(*parsed_pages(spark, data_dir, new_run_dir(spark, label)))
 
 
 def history_table(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """The chart history written once to a run folder and read back, so jobs that use it
-    several times parse the pages once."""
-    positions = chart_positions_of(Tables(spark, data_dir).chart_pages)
-    return _write_and_read(positions, f"{new_run_dir(spark, label)}/chart_positions")
+    """The chart history written once to a run folder and read back, for jobs that use it
+    several times."""
+    run_dir = new_run_dir(spark, label)
+    return _write_and_read(history.chart_positions(*parsed_pages(spark, data_dir, run_dir)), f"{run_dir}/chart_positions")
 
 
 def run_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def run_chart_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_song_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.song_chart_runs(chart_positions_of(Tables(spark, data_dir).chart_pages))
+    return history.song_chart_runs(history_of(spark, data_dir, "song_chart_runs"))
 
 
 def run_weekly_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def run_weekly_chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_artist_weekly_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.artist_weekly_presence(chart_positions_of(Tables(spark, data_dir).chart_pages))
+    return history.artist_weekly_presence(history_of(spark, data_dir, "artist_weekly_presence"))
 
 
 def run_credit_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +92,15 @@ def run_chart_distinct_counts_approx(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_chart_heavy_artists_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.chart_heavy_artists(history_table(spark, data_dir, "chart_heavy_artists"))
+    return history.chart_heavy_artists(history_of(spark, data_dir, "chart_heavy_artists"))
+
+
+def run_year_end_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs of each chart ranked by the points they collected over a calendar year."""
+    return history.year_end_chart(history_of(spark, data_dir, "year_end_chart"))
+
+
+def run_artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which artists share credits, over the latest fetch of every chart week."""
+    return history.artist_collaborations(history.latest_entries(
+        *parsed_pages(spark, data_dir, new_run_dir(spark, "artist_collaborations"))))

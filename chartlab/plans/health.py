@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlab.operators import quality
+from chartlab.operators import growth, quality
 from chartlab.sources import responses
 from chartlab.sources.tables import Tables
 
@@ -52,3 +52,9 @@ def run_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_artist_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.artist_name_collisions(Tables(spark, data_dir).artists)
+
+
+def run_monthly_play_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored song's play counts per month, with their growth."""
+    t = Tables(spark, data_dir)
+    return growth.monthly_play_growth(t.songs, t.artists, t.stats_responses)

@@ -147,10 +147,9 @@ def _url_parts(url):
 def test_chart_positions_equal_python(spark, test_data_dir, folder):
     """The weekly history equals: per url the highest page_id with html, its rows parsed in
     plain Python, the credit cleaned by the plain-Python statement of the rule."""
-    from chartlab.plans.charts import chart_positions_of
-    from chartlab.sources.tables import read_table
+    from chartlab.plans.charts import run_chart_positions
     path = f"{test_data_dir}/{folder}"
-    got = [tuple(r) for r in chart_positions_of(read_table(spark, path, "chart_pages")).collect()]
+    got = [tuple(r) for r in run_chart_positions(spark, path).collect()]
     chosen = duckdb.sql(f"SELECT url, max(page_id) FROM '{path}/chart_pages.parquet' "
                         "WHERE html IS NOT NULL GROUP BY url").fetchall()
     html = dict(duckdb.sql(f"SELECT page_id, html FROM '{path}/chart_pages.parquet' "

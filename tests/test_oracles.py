@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from chartlab.operators import history, load, profiles, quality, reports, series
+from chartlab.operators import growth, history, load, profiles, quality, reports, series
 from chartlab.plans import charts, enrich, export, health, reporting
 from chartlab.schemas import RESPONSES
 from chartlab.sources import responses
@@ -42,6 +42,7 @@ CASES = {
     "pending_stats_lookups": (enrich.run_pending_stats_lookups, load.PENDING_STATS_LOOKUPS_SQL),
     "track_response_latest": (health.run_track_response_latest, responses.TRACK_RESPONSE_LATEST_SQL),
     "stats_response_latest": (health.run_stats_response_latest, responses.STATS_RESPONSE_LATEST_SQL),
+    "monthly_play_growth": (health.run_monthly_play_growth, growth.MONTHLY_PLAY_GROWTH_SQL),
     "chart_page_latest": (charts.run_chart_page_latest, history.CHART_PAGE_LATEST_SQL),
     "stats_response_decode": (health.run_stats_response_decode, responses.STATS_RESPONSE_DECODE_SQL),
     "track_response_decode": (health.run_track_response_decode, responses.TRACK_RESPONSE_DECODE_SQL),
