@@ -8,8 +8,8 @@ number its stretch crosses. So no count is off by more than one, and because doc
 in order of size, each source's total comes out near its target.
 
 The running sum needs no source in one task: documents are counted by source, size class and
-a hash of their id, offsets are summed over those counts, and only documents of one such
-group are numbered together.
+a hash, offsets are summed over those counts, and only documents of one such group are
+numbered together. The number of groups grows with the number of documents.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from chartlab.llm.tables import documents, written
 WEIGHTS = (5.0, 2.0, 1.0)   # by order of source name, repeating
 MAX_REPEATS = 3.0           # a target is at most this many times its source's size
 _CLASSES = 8                # size classes per doubling of size
-_SPREAD = 64                # groups per size class
+_SPREAD = 64                # groups per size class, and one more for each
+_GROUP_ROWS = 5_000_000     # this many documents
 
 
 def target_sizes(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -50,11 +51,6 @@ def target_sizes(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                          F.least(F.col("bound"), F.col("weight") * level["per_weight"]).alias("target"))
 
 
-def _groups(size: Column, key: Column) -> list[Column]:
-    return [F.floor(F.log2(size + 1) * _CLASSES).cast("int").alias("size_class"),
-            F.pmod(F.xxhash64(key), F.lit(_SPREAD)).cast("int").alias("spread")]
-
-
 def systematic_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       source_col: str = "source", carry: list[str] | None = None, seed: int = 7) -> DataFrame:
     """(row, size, source_size, target, copies) for every row of ``docs``.
@@ -68,7 +64,10 @@ def systematic_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     slim = docs.select(F.struct(*[F.col(c) for c in carry or [id_col]]).alias("row"), F.col(source_col).alias("source"),
                        F.col(id_col).alias("key"), F.xxhash64(text_col).alias("text_hash"), size.alias("size"))
     # Written once, so that texts are read and their words counted a single time.
-    slim = written(slim.select("*", *_groups(F.col("size"), F.col("key"))), "sizes")
+    slim = written(slim, "sizes")
+    groups = _SPREAD + slim.count() // _GROUP_ROWS
+    slim = slim.select("*", F.floor(F.log2(F.col("size") + 1) * _CLASSES).cast("int").alias("size_class"),
+                       F.pmod(F.xxhash64("key", "text_hash"), F.lit(groups)).cast("int").alias("spread"))
     group = ["source", "size_class", "spread"]
     counts = written(slim.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")), "counts")
     targets = target_sizes(counts.groupBy("source").agg(F.sum("size").alias("source_size")))
