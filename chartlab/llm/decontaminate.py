@@ -3,8 +3,11 @@
 A copied test passage may have single words changed, so runs of equal words can be short. A
 spaced seed is a fixed mask over consecutive words that hashes only some positions and ignores
 the others; it still matches when the changed words fall on ignored ones. The seeds of all test
-passages are joined with those of all documents, and around each hit the whole passage is laid
-over the document and compared word by word.
+passages are joined with those of all documents, and around each hit the passage is laid over
+the document and compared word by word.
+
+Short passages leave less room between changed words, so the masks depend on a passage's length.
+Wherever the tolerated changes fall, at least one mask still matches.
 
 Words here are runs of letters and digits, so case and punctuation don't matter.
 """
@@ -16,8 +19,14 @@ from pyspark.sql import functions as F
 
 from chartlab.llm.tables import documents, written
 
-MASKS = ("111010011", "110011101")     # 1: the word counts, 0: it is ignored
-MIN_OVERLAP = 0.8                      # share of a passage's words that must agree
+# Masks by the fewest words of the passages they are for. 1: the word counts, 0: it is ignored.
+MASKS = {
+    1: ("1",), 2: ("11",), 3: ("111",), 4: ("1111",),
+    5: ("1111", "11101", "11011", "10111"),
+    10: ("1101101", "11010011", "110001011", "100010111"),
+    15: ("1011011", "111011"),
+}
+MIN_OVERLAP = 0.8                      # share of words that must agree; the masks are made for it
 BLOCK_SEEDS = 1_000_000                # seeds of test passages that one join holds in memory
 _SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -27,16 +36,21 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _SEPARATORS), "")
 
 
-def _seeds(rows: DataFrame, hashes: str, at: str, masks: tuple[str, ...]) -> DataFrame:
+def _seeds(rows: DataFrame, hashes: str, at: str, masks: dict[int, tuple[str, ...]], size: str | None = None) -> DataFrame:
     """``rows`` with the columns ``at`` and seed: one row per mask and position of the word
-    hashes. The mask's number is hashed too, so seeds of different masks don't meet. Positions
-    are listed before anything is hashed, which keeps the hashing in compiled code."""
-    span = len(masks[0])
-    places = rows.filter(F.size(hashes) >= span).withColumn(
-        at, F.explode(F.sequence(F.lit(0), F.size(hashes) - span)))
-    return places.withColumn("seed", F.explode(F.array(*[
-        F.xxhash64(F.lit(m), *[F.get(hashes, F.col(at) + k) for k, on in enumerate(mask) if on == "1"])
-        for m, mask in enumerate(masks)])))
+    hashes, with the masks for passages of ``size`` words, or all. The mask is hashed too, so seeds
+    of different masks don't meet. Positions are listed before anything is hashed, which keeps the
+    hashing in compiled code."""
+    places = rows.filter(F.size(hashes) > 0).withColumn(at, F.explode(F.sequence(F.lit(0), F.size(hashes) - 1)))
+    seeds = []
+    for least, below in zip(sorted(masks), [*sorted(masks)[1:], None]):
+        meant = F.lit(True) if size is None else F.col(size) >= least
+        if size is not None and below is not None:
+            meant &= F.col(size) < below
+        seeds += [F.when(meant & (F.col(at) + len(mask) <= F.size(hashes)), F.xxhash64(
+            F.lit(f"{least} {mask}"), *[F.get(hashes, F.col(at) + k) for k, on in enumerate(mask) if on == "1"]))
+            for mask in masks[least]]
+    return places.withColumn("seed", F.explode(F.array(*seeds))).filter("seed is not null")
 
 
 def _hashed(words: Column) -> Column:
@@ -44,41 +58,42 @@ def _hashed(words: Column) -> Column:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_id_col: str = "item_id", item_text_col: str = "text", masks: tuple[str, ...] = MASKS,
+                 item_id_col: str = "item_id", item_text_col: str = "text", masks: dict[int, tuple[str, ...]] = MASKS,
                  min_overlap: float = MIN_OVERLAP, block_seeds: int = BLOCK_SEEDS) -> DataFrame:
     """(id, text_hash, item_id, n_matched, n_words) for every document and test passage of which
     at least ``min_overlap`` of the words stand in the document, in place.
 
     The passage set is joined in blocks that hold about ``block_seeds`` seeds each, so a block
-    always fits in memory however large the set is. Passages shorter than a mask are too short
-    to tell a copy from chance and match nothing; so do NULL texts. Repeated documents are
-    reported once per id and text.
+    always fits in memory however large the set is. Passages of a few words match wherever these
+    words stand; NULL texts match nothing. Repeated documents are reported once per id and text.
     """
-    spark, span = docs.sparkSession, len(masks[0])
     items = benchmark.select(F.col(item_id_col).alias("item_id"), plain_words(F.col(item_text_col)).alias("w"))
     items = written(items.select("item_id", F.size("w").alias("n_words"), _hashed(F.col("w")).alias("item"))
-                    .filter(F.col("n_words") >= span).distinct()
+                    .filter(F.col("n_words") > 0).distinct()
                     .withColumn("item_key", F.monotonically_increasing_id()), "passages")
     total = items.agg(F.sum("n_words")).first()[0] or 0
-    blocks = 1 + total * len(masks) // block_seeds
+    lengths = F.array(*[F.lit(least) for least in masks])
+    used = items.select(F.array_max(F.filter(lengths, lambda least: least <= F.col("n_words"))).alias("least")).distinct()
+    used = {r["least"] for r in used.collect()} or {max(masks)}
+    blocks = 1 + total * max(len(masks[least]) for least in used) // block_seeds
     result = None
     for block in range(blocks):
         chosen = items if blocks == 1 else items.filter(
             F.pmod(F.xxhash64("item_key"), F.lit(blocks)) == block)
-        found = _hits(docs, chosen, id_col, text_col, masks, min_overlap)
+        found = _hits(docs, chosen, id_col, text_col, masks, used, min_overlap)
         result = found if result is None else result.union(found)
     return (result.groupBy("id", "text_hash", "item_id", "n_words").agg(F.max("n_matched").alias("n_matched"))
             .select(F.col("id").alias(id_col), "text_hash", "item_id", "n_matched", "n_words"))
 
 
-def _hits(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, masks: tuple[str, ...],
-          min_overlap: float) -> DataFrame:
+def _hits(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, masks: dict[int, tuple[str, ...]],
+          used: set[int], min_overlap: float) -> DataFrame:
     # Seeds name their passage and place; the passage's words are looked up for hits only.
-    seeds = (_seeds(items.select("item_key", "item"), "item", "item_at", masks)
+    seeds = (_seeds(items.select("item_key", "item", "n_words"), "item", "item_at", masks, "n_words")
              .groupBy("seed").agg(F.collect_list(F.struct("item_key", "item_at")).alias("items")))
     hashed = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
                          _hashed(plain_words(F.col(text_col))).alias("doc"))
-    hits = (_seeds(hashed, "doc", "doc_at", masks)
+    hits = (_seeds(hashed, "doc", "doc_at", {least: masks[least] for least in used})
             .join(F.broadcast(seeds), "seed")
             .select("id", "text_hash", "doc", "doc_at", F.inline("items"))
             .join(F.broadcast(items), "item_key"))

@@ -5,6 +5,7 @@ long texts, repeated rows and columns whose names clash with those that operator
 """
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -209,6 +210,21 @@ def test_contaminated_documents(spark, docs, empty, block_seeds):
     assert decontaminate.drop_contaminated(empty, benchmark).columns == empty.columns
 
 
+def test_masks_hit_all_tolerated_changes(spark):
+    for n in range(1, 22):
+        masks = decontaminate.MASKS[max(least for least in decontaminate.MASKS if least <= n)]
+        places = [sum(1 << at + k for k, on in enumerate(m) if on == "1") for m in masks for at in range(n - len(m) + 1)]
+        for changed in itertools.combinations(range(n), n // 5):
+            bits = sum(1 << i for i in changed)
+            assert any(not place & bits for place in places), (n, changed)
+    items = {n: [f"n{n}w{i}" for i in range(n)] for n in (1, 3, 7, 10, 15)}
+    copies = {n: ["new" if i % 4 == 3 and i // 4 < n // 5 else w for i, w in enumerate(item)] for n, item in items.items()}
+    table = _table(spark, [(n, " ".join(["before", *copy]), "", "") for n, copy in copies.items()])
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id, r.n_matched) for r in decontaminate.contaminated(table, benchmark).collect()}
+    assert got == {(n, n, n - n // 5) for n in items}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
