@@ -204,12 +204,23 @@ def test_contaminated_documents(spark, docs, empty, block_seeds):
                            (4, _prose(rng, 200), "", ""), (None, items[3], "", ""), (5, None, "", "")])
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
     got = decontaminate.contaminated(table, benchmark, block_seeds=block_seeds).collect()
-    assert Counter((r.doc_id, r.item_id, r.n_matched) for r in got) == Counter([(1, 0, 30), (2, 1, 28), (None, 3, 30)])
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(table, benchmark).collect()) == [3, 4, 5]
+    assert Counter((r.doc_id, r.item_id, r.n_matched) for r in got) == Counter([(1, 0, 30), (2, 1, 28), (3, 2, 15), (None, 3, 30)])
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(table, benchmark).collect()) == [4, 5]
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
     assert decontaminate.drop_contaminated(empty, benchmark).columns == empty.columns
 
 
+def test_quoted_parts_and_shifted_copies_are_contaminated(spark):
+    words = [f"w{i}" for i in range(59)]
+    short = [f"s{i}" for i in range(16)]
+    texts = [words[5:50], words[:30] + ["new"] + words[30:], words[:30] + words[31:], short[:8] + ["new"] + short[8:],
+             short[:7] + short[8:], words[:11], ["x", *words[20:40:2]]]
+    table = _table(spark, [(i, " ".join(["before", *t, "after"]), "", "") for i, t in enumerate(texts)])
+    benchmark = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(short))], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(table, benchmark).collect()}
+    assert got == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 1)}
+
+
 def test_masks_hit_all_tolerated_changes(spark):
     for n in range(1, 22):
         masks = decontaminate.MASKS[max(least for least in decontaminate.MASKS if least <= n)]
