@@ -1,8 +1,9 @@
 """License scan: phrases, and text blocks that contain most of a known license notice.
 
-The second part is an exact set-similarity join between the blocks of all documents (their
-lines) and the templates. A block matches when it holds at least ``CONTAINMENT`` of a
-template's distinct words. Words are ordered by how many blocks of the corpus hold them. A
+The second part is an exact set-similarity join between the blocks of all documents and the
+templates. Blocks are the lines and, as notices are often wrapped, runs of words that cross line
+breaks, a little longer than the longest template. A block matches when it holds at least
+``CONTAINMENT`` of a template's distinct words. Words are ordered by how many blocks of the corpus hold them. A
 block that reaches the threshold must then hold one of the template's rarest few words, its
 prefix, so only blocks with such a word are candidates (prefix filter), if they are long enough
 (length filter) and the template's words from there on can still suffice (positional filter).
@@ -12,6 +13,8 @@ Candidates are then compared in full. The filters lose no match.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,20 +81,31 @@ def _prefixes(frequency: dict[str, int], templates: list[tuple[str, list[str]]],
 
 
 def template_matches(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """(id, text_hash, label, containment) for every document with a line that holds enough of a
+    """(id, text_hash, label, containment) for every document with a block that holds enough of a
     template, with the largest containment per label. ``docs`` has columns id, text_hash, text."""
     spark = docs.sparkSession
-    texts = [F.array_distinct(plain_words(F.lit(text))) for _, text in templates]
+    texts = [plain_words(F.lit(text)) for _, text in templates]
     tokens = spark.range(1).select(F.array(*texts).alias("t")).first()["t"]
-    known = [(label, list(words)) for (label, _), words in zip(templates, tokens)]
+    known = [(label, list(dict.fromkeys(words))) for (label, _), words in zip(templates, tokens)]
+    longest = max(map(len, tokens))
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for _, words in known for w in words})])
     shortest = min(math.ceil(containment * len(words) - 1e-9) for _, words in known)
 
-    # A line is represented by the template words it holds; other words can't add to a match.
-    lines = docs.select("id", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
-    held = written(lines.select("id", "text_hash", F.array_intersect(plain_words(F.col("line")), vocabulary).alias("held"))
+    # A block can't hold more of a template than its document does, so few documents are cut up.
+    enough = [F.size(F.array_intersect("held", F.array(*[F.lit(w) for w in words]))) >= math.ceil(containment * len(words) - 1e-9)
+              for _, words in known]
+    whole = (docs.withColumn("held", F.array_intersect(plain_words(F.col("text")), vocabulary))
+             .filter(F.size("held") >= shortest).filter(reduce(or_, enough)).drop("held"))
+    # Every run of words as long as the longest template lies within one of the overlapping runs.
+    step = max(1, longest // 4)
+    runs = let(plain_words(F.col("text")), lambda words: F.transform(
+        F.sequence(F.lit(0), F.size(words), F.lit(step)), lambda at: F.slice(words, at + 1, longest + step)))
+    lines = F.transform(F.split("text", "\n"), plain_words)
+    # A block is represented by the template words it holds; other words can't add to a match.
+    held = written(whole.select("id", "text_hash", F.explode(F.concat(lines, runs)).alias("block"))
+                   .select("id", "text_hash", F.array_intersect("block", vocabulary).alias("held"))
                    .filter(F.size("held") > 0)
-                   .groupBy("id", "text_hash", "held").count(), "lines")
+                   .groupBy("id", "text_hash", "held").count(), "blocks")
     # One row per word of the templates.
     counts = held.select(F.explode("held").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("n"))
     prefixes = _prefixes({r["word"]: r["n"] for r in counts.collect()}, known, containment)

@@ -177,6 +177,16 @@ def test_license_scan(spark, docs, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files, to deal")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    texts = [mit, bsd, "word " * 37 + "\n" + mit.replace(" ", "\n"), mit.split("\n")[0], "\n".join(reversed(bsd.split("\n")))[:90]]
+    found = license_scan.scan_licenses(_table(spark, [(i, t, "", "") for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == ["mit", "bsd", "mit", "", ""]
+
+
 def test_secret_spans_and_redaction(spark, docs, empty):
     key, digits = "AKIA" + "Q7" * 8, "0f" * 20
     texts = [f"\U0001F600 API_KEY = '{digits}' {key}", "password: short token=token:abcdefghij", None, "passwd=" + "x" * 9, digits, "\x01 AKIA12"]
