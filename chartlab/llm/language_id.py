@@ -16,13 +16,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlab.llm.tables import documents, ship
 
 SAMPLE_CHARS = 30_000    # sample text per language, at most
-SAMPLE_DOCS = 60         # documents per language that the sample is taken from, about
+SAMPLE_DOCS = 60         # distinct texts per language that the sample is taken from
 PIECE = 256
 UNKNOWN = "und"
 
@@ -115,6 +115,16 @@ class Parser:
         return result
 
 
+def sample_text(texts: list[str]) -> str:
+    """At most ``SAMPLE_CHARS`` characters of normalised texts. Each may give an equal part, and
+    what short ones leave is shared among the longer ones."""
+    texts, room, parts = [normalise(t) for t in texts], SAMPLE_CHARS, {}
+    for left, i in zip(range(len(texts), 0, -1), sorted(range(len(texts)), key=lambda i: len(texts[i]))):
+        parts[i] = texts[i][:max(room // left - 1, 0)]
+        room -= len(parts[i]) + 1
+    return " ".join(parts[i] for i in range(len(texts)) if parts[i])
+
+
 def detect_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang") -> DataFrame:
     """(id, lang_pred, score) for every row of ``docs``, learned from the text and language of
@@ -123,23 +133,22 @@ def detect_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id
     Score is by how much fewer phrases the winner needs than the next, as a share, and 1 if
     only one language is known. Ties go to the first name. ``und`` with score 0 is returned
     for texts that are NULL or hold no letter, and for all texts when no language is known.
-    About ``SAMPLE_DOCS`` documents per language are read, picked by a hash of their text.
+    The ``SAMPLE_DOCS`` distinct texts with the lowest hashes are read per language, of those that
+    hold a letter.
     """
     ship(__name__)
     usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(
         "lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    samples: dict[str, str] = {}
-    if counts:
-        share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sorted(counts.items())
-                                            for x in (lang, min(1.0, SAMPLE_DOCS / n))]), F.col("lang"))
-        draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-        rows = (usable.filter(draw <= share).select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-                .distinct().collect())
-        for row in sorted(rows):
-            so_far = samples.get(row["lang"], "")
-            samples[row["lang"]] = (so_far + " " + normalise(row["text"]))[:SAMPLE_CHARS]
-        samples = {lang: text for lang, text in samples.items() if text.strip()}
+    hashed = usable.filter(F.col("text").rlike("\\p{L}")).withColumn("hash", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = hashed.select("lang", "hash").distinct().withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_DOCS)
+    letters = F.substring(F.regexp_replace("text", "\\P{L}+", " "), 1, SAMPLE_CHARS)
+    rows = (hashed.join(F.broadcast(chosen.drop("rank")), ["lang", "hash"])
+            .groupBy("lang", "hash").agg(F.first("text").alias("text")).select("lang", "hash", letters.alias("text")).collect())
+    texts: dict[str, list[str]] = {}
+    for row in sorted(rows):
+        texts.setdefault(row["lang"], []).append(row["text"])
+    samples = {lang: sample_text(some) for lang, some in texts.items()}
     made: list[Parser] = []
 
     @F.pandas_udf("lang_pred string, score double")

@@ -167,6 +167,19 @@ def test_classifier_and_language_on_held_out_texts(spark, docs, empty):
     assert language_id.detect_languages(empty, empty).count() == 0
 
 
+def test_languages_of_copies_and_long_texts_have_samples(spark):
+    rng = random.Random(10)
+    letters = ["abcdefgh", "ijklmnop", "qrstuvwx"]
+    # Few distinct texts with many copies each, one language with a single text.
+    texts = [(_prose(rng, 60, letters[0]), "one") for _ in range(3)] * 400 + [(_prose(rng, 60, letters[1]), "two")] * 500
+    # A text that is longer than the whole sample and first by alphabet, among others of its language.
+    texts += [("a " * 40_000, "three")] + [(_prose(rng, 60, letters[2]), "three") for _ in range(20)]
+    labelled = _table(spark, [(i, t, lang, "s") for i, (t, lang) in enumerate(texts)])
+    asked = _table(spark, [(i, _prose(rng, 60, letters[i % 3]), "", "") for i in range(30)])
+    found = language_id.detect_languages(asked, labelled).collect()
+    assert all(r.lang_pred == ["one", "two", "three"][r.doc_id % 3] for r in found)
+
+
 def test_license_scan(spark, docs, empty):
     texts = ["x. Released under the MIT License! Released under the mit license", "a\nLicensed under the GNU General Public License, version 3.",
              "under the", None, "CC BY-NC", "Redistribution and use in source and binary forms, with or without changes"]
