@@ -49,6 +49,16 @@ def chart_entry_extract(pages: DataFrame) -> DataFrame:
     return entries_from_rows(chart_rows(pages))
 
 
+def recovered_entries(rows: DataFrame) -> DataFrame:
+    """Entries of damaged pages, with ``may_be_cut`` on the last row of a page that broke off: its
+    title or credit may lack its end."""
+    pages = rows.filter((F.col("row_pos") == 0) & F.col("rows_found").isNotNull()).select(
+        "page_id", F.col("rows_found").alias("last"), "html_closed")
+    return entries_from_rows(rows).join(pages, "page_id").select(
+        "page_id", "row_pos", "rank", "title", "raw_artist",
+        (~F.col("html_closed") & (F.col("row_pos") == F.col("last"))).alias("may_be_cut"))
+
+
 def cleaned_entries(entries: DataFrame) -> DataFrame:
     """Entries with ``artist``, the main-artist name of ``raw_artist``."""
     return entries.withColumn("artist", clean_artist(F.col("raw_artist")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chartlab.operators import extract, history
 from chartlab.session import new_run_dir
 from chartlab.sources.chart_html import chart_rows
+from chartlab.sources.mended_html import mended
 from chartlab.sources.tables import Tables
 
 
@@ -20,6 +21,13 @@ def run_chart_entry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.chart_entry_extract(Tables(spark, data_dir).chart_pages)
 
 
+def run_malformed_page_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the pages set aside as damaged, by the recovery rules of ``mended_html``."""
+    rows = _write_and_read(chart_rows(Tables(spark, data_dir).damaged_pages, mended),
+                           f"{new_run_dir(spark, 'damaged_pages')}/chart_rows")
+    return extract.recovered_entries(rows)
+
+
 def run_artist_credit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.artist_credit_clean(run_chart_entry_extract(spark, data_dir))
 

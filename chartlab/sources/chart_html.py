@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import re
 import sys
+from functools import partial
 from html import unescape
-from typing import Iterator
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -168,7 +169,8 @@ def parse_chart_rows(html: str) -> list[tuple]:
     return out
 
 
-def _rows_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _rows_of_pages(batches: Iterator[pd.DataFrame],
+                   prepare: Callable[[str], str] | None = None) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in CHART_ROWS.fields]
     for batch in batches:
         out = []
@@ -177,20 +179,23 @@ def _rows_of_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if html is None:
                 out.append((page_id, 0, None, None, None, None, None, None))
                 continue
-            rows = parse_chart_rows(html)
+            rows = parse_chart_rows(prepare(html) if prepare else html)
             out.append((page_id, 0, None, None, None, None, len(rows), bool(_CLOSED.search(html))))
             out.extend((page_id,) + row + (None, None) for row in rows)
         yield pd.DataFrame(out, columns=cols)
 
 
-def chart_rows(pages: DataFrame) -> DataFrame:
+def chart_rows(pages: DataFrame, prepare: Callable[[str], str] | None = None) -> DataFrame:
     """One row per chart row (div with the row class) of every page, plus one marker row
     per page with row_pos 0 whose rows_found is the page's number of chart rows (NULL when
     the html is NULL) and whose html_closed tells whether the page ends with ``</html>``.
 
-    Pages are parsed where they are read, so html never crosses a shuffle.
+    Pages are parsed where they are read, so html never crosses a shuffle. ``prepare`` changes each
+    page's html before it is parsed, such as ``chartlab.sources.mended_html.mended``.
     """
     # Ship this module's parser with the task itself, so executors need not have chartlab
     # installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return pages.select("page_id", "html").mapInPandas(_rows_of_pages, CHART_ROWS)
+    if prepare:
+        cloudpickle.register_pickle_by_value(sys.modules[prepare.__module__])
+    return pages.select("page_id", "html").mapInPandas(partial(_rows_of_pages, prepare=prepare), CHART_ROWS)

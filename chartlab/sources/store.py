@@ -48,6 +48,10 @@ class TableStore:
                 found.append((int(number), kind, child.toString()))
         return sorted(found)
 
+    def folders(self, path: str) -> list[str]:
+        """The folders directly below ``path``."""
+        return [s.getPath().toString() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory()]
+
     def _next_version(self, name: str) -> int:
         base = self._Path(self._table_dir(name))
         if not self._fs.exists(base):
@@ -86,12 +90,12 @@ class TableStore:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def write(self, name: str, df: DataFrame, mode: str = "append") -> str:
+    def write(self, name: str, df: DataFrame, mode: str = "append", partition_by: str | None = None) -> str:
         """Commit ``df`` as a new version of ``name``; ``mode`` is 'append' or 'replace'."""
         if mode not in ("append", "replace"):
             raise ValueError(mode)
         path = f"{self._table_dir(name)}/{self._next_version(name):08d}.{mode}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return path
 
     def create_if_absent(self, name: str, schema: T.StructType) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "artists", "songs", "albums", "lastfm_track_stats",
-    "chart_pages", "track_responses", "stats_responses",
+    "chart_pages", "track_responses", "stats_responses", "damaged_pages", "track_searches",
 )
 
 

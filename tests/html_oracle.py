@@ -35,6 +35,8 @@ class TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self.flush()
 
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def handle_starttag(self, tag, attrs):
         self.flush()
         classes = []

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from chartlab.operators import growth, history, load, profiles, quality, reports, series
-from chartlab.plans import charts, enrich, export, health, reporting
+from chartlab.plans import charts, enrich, export, health, refresh, reporting
 from chartlab.schemas import RESPONSES
 from chartlab.sources import responses
 
@@ -48,6 +48,7 @@ CASES = {
     "track_response_decode": (health.run_track_response_decode, responses.TRACK_RESPONSE_DECODE_SQL),
     "response_outcomes": (health.run_response_outcomes, responses.RESPONSE_OUTCOMES_SQL),
     "track_refresh_candidates": (health.run_track_refresh_candidates, quality.TRACK_REFRESH_CANDIDATES_SQL),
+    "track_refresh": (refresh.run_track_refresh, refresh.TRACK_REFRESH_SQL),
     "album_name_drift": (health.run_album_name_drift, quality.ALBUM_NAME_DRIFT_SQL),
 }
 
