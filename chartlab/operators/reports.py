@@ -36,40 +36,69 @@ def summary_stats(songs: DataFrame, stats: DataFrame) -> DataFrame:
         F.col("position").cast("int"), "metric", F.col("value").cast("double"))
 
 
-def artist_playcounts(artists: DataFrame, stats: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top artists by total play count; statistics join artists by their own artist_id."""
-    by_id = stats.groupBy("artist_id").agg(F.sum("playcount").alias("total"))
+def plays_by_artist(stats: DataFrame) -> DataFrame:
+    return stats.groupBy("artist_id").agg(F.sum("playcount").alias("total"))
+
+
+def top_plays(artists: DataFrame, by_id: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The play-count report from (artist_id, total)."""
     totals = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
               .groupBy("artist").agg(F.sum("total").alias("total_playcount")))
     return top_k(totals, [F.desc("total_playcount"), F.desc("artist")], k)
 
 
-def avg_artist_ranks(songs: DataFrame, artists: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Artists with the lowest mean rank over all their songs, ascending."""
-    by_id = songs.groupBy("artist_id").agg(F.sum("rank").alias("total"), F.count("rank").alias("n"))
+def artist_playcounts(artists: DataFrame, stats: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top artists by total play count; statistics join artists by their own artist_id."""
+    return top_plays(artists, plays_by_artist(stats), k)
+
+
+def ranks_by_artist(songs: DataFrame) -> DataFrame:
+    return songs.groupBy("artist_id").agg(F.sum("rank").alias("total"), F.count("rank").alias("n"))
+
+
+def top_mean_ranks(by_id: DataFrame, artists: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The mean-rank report from (artist_id, total, n)."""
     means = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
              .groupBy("artist").agg(F.try_divide(F.sum("total"), F.sum("n")).alias("avg_rank")))
     return top_k(means, [F.asc("avg_rank"), F.desc("artist")], k)
 
 
-def artist_frequency(songs: DataFrame, artists: DataFrame, k: int = TOP_K,
-                     max_rank: int = MAX_RANK) -> DataFrame:
-    """Artists with the most songs ranked ``max_rank`` or better, descending."""
-    by_id = songs.filter(F.col("rank") <= max_rank).groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
+def avg_artist_ranks(songs: DataFrame, artists: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Artists with the lowest mean rank over all their songs, ascending."""
+    return top_mean_ranks(ranks_by_artist(songs), artists, k)
+
+
+def songs_by(songs: DataFrame, key: str, max_rank: int = MAX_RANK) -> DataFrame:
+    """(key, n): songs ranked ``max_rank`` or better per artist_id or album_id."""
+    return songs.filter(F.col("rank") <= max_rank).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def top_artist_songs(by_id: DataFrame, artists: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The artist-frequency report from (artist_id, n)."""
     counts = (by_id.join(artists.select("artist_id", F.col("name").alias("artist")), "artist_id")
               .groupBy("artist").agg(F.sum("n").alias("frequency")))
     return top_k(counts, [F.desc("frequency"), F.desc("artist")], k)
 
 
-def album_frequency(songs: DataFrame, albums: DataFrame, k: int = TOP_K,
-                    max_rank: int = MAX_RANK) -> DataFrame:
-    """Album names with the most songs ranked ``max_rank`` or better; equal names count together."""
-    by_id = songs.filter(F.col("rank") <= max_rank).groupBy("album_id").agg(F.count(F.lit(1)).alias("n"))
+def artist_frequency(songs: DataFrame, artists: DataFrame, k: int = TOP_K,
+                     max_rank: int = MAX_RANK) -> DataFrame:
+    """Artists with the most songs ranked ``max_rank`` or better, descending."""
+    return top_artist_songs(songs_by(songs, "artist_id", max_rank), artists, k)
+
+
+def top_album_songs(by_id: DataFrame, albums: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The album-frequency report from (album_id, n)."""
     counts = (by_id.join(albums.select("album_id", F.col("album_name").alias("album")), "album_id")
               .groupBy("album").agg(F.sum("n").alias("frequency")))
     return top_k(counts, [F.desc("frequency"), F.desc_nulls_last("album")], k)
 
 
+def album_frequency(songs: DataFrame, albums: DataFrame, k: int = TOP_K,
+                    max_rank: int = MAX_RANK) -> DataFrame:
+    """Album names with the most songs ranked ``max_rank`` or better; equal names count together."""
+    return top_album_songs(songs_by(songs, "album_id", max_rank), albums, k)
+
+
 SUMMARY_STATS_SQL = """
 SELECT 1 AS position, 'average_track_duration_ms' AS metric,
        CAST(AVG(spotify_duration_ms) AS DOUBLE) AS value FROM songs

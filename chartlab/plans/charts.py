@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.operators import extract, history
+from chartlab.operators import asof, extract, history, sketch_history
 from chartlab.session import new_run_dir
 from chartlab.sources.chart_html import chart_rows
 from chartlab.sources.mended_html import mended
@@ -112,3 +112,17 @@ def run_artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which artists share credits, over the latest fetch of every chart week."""
     return history.artist_collaborations(history.latest_entries(
         *parsed_pages(spark, data_dir, new_run_dir(spark, "artist_collaborations"))))
+
+
+def run_chart_rolling_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct artists and songs in the 52 weeks up to each chart week. Writes one
+    sketch row per chart week, from which any range of weeks can be answered."""
+    run = new_run_dir(spark, "chart_rolling_distincts")
+    positions = history.chart_positions(*parsed_pages(spark, data_dir, run))
+    return sketch_history.rolling_distincts(
+        _write_and_read(sketch_history.weekly_sketches(positions), f"{run}/weekly_sketches"))
+
+
+def run_chart_plays_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chart entry with the play statistics known when its week began."""
+    return asof.plays_asof(history_table(spark, data_dir, "chart_plays_asof"), Tables(spark, data_dir).stats_responses)

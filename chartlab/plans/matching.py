@@ -1,10 +1,10 @@
-"""Jobs that match names: which track of a search is the charted song."""
+"""Jobs that match names: which track of a search is the charted song, and which artists may be the same."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlab.operators import matching
+from chartlab.operators import matching, near_names
 from chartlab.session import new_run_dir
 from chartlab.sources.tables import Tables
 
@@ -18,3 +18,8 @@ def run_track_match_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     matching.search_items(searches).write.parquet(path)
     items = spark.read.parquet(path)
     return matching.select_tracks(searches, items, matching.common_words(items))
+
+
+def run_artist_near_names(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Pairs of stored artist names within ``max_edits`` edits, as possible misspellings."""
+    return near_names.near_names(Tables(spark, data_dir).artists.select("name"), max_edits)

@@ -46,7 +46,7 @@ FROM songs s LEFT JOIN tried t ON t.song_id = s.song_id LEFT JOIN ids i ON i.spo
 
 def songs_by_id(store: TableStore, buckets: int = 64) -> PartitionedTable:
     """The store's songs in partitions by song_id, filled from its songs table on first use."""
-    table = hashed_table(store.spark, store.root, "songs_by_id", SONGS, "song_id", buckets)
+    table = hashed_table(store.spark, store.root, "songs_by_id", SONGS, ["song_id"], buckets)
     if not table.folders():
         table.write(load.with_track_columns(store.read("songs", SONGS)))
     return table
@@ -77,7 +77,7 @@ def refresh_tracks(store: TableStore, songs: PartitionedTable, responses: DataFr
     new = {name: F.col("new_album_id") if name == "album_id" else F.col(f"t.{name}") for name, _ in TRACK_COLUMNS}
     differs = ~F.struct(*[F.col(name) for name in new]).eqNullSafe(F.struct(*[c.alias(n) for n, c in new.items()]))
     changed = found.filter(differs).select("song_id", "rank", "title", "artist_id", *[c.alias(n) for n, c in new.items()])
-    return upsert(songs, store.materialize(changed, "changed_songs"), "song_id")
+    return upsert(songs, store.materialize(changed, "changed_songs"), ["song_id"])
 
 
 def run_track_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Report, chart-dataset and profile jobs over the stored tables (read only)."""
+"""Report, chart-dataset and profile jobs over the stored tables, which they never change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlab.operators import profiles, reports, series
+from chartlab.operators import profiles, reports, robust_fit, series
+from chartlab.session import new_run_dir
 from chartlab.sources.tables import Tables
 
 
@@ -49,6 +50,14 @@ def run_listeners_playcount_fit(spark: SparkSession, data_dir: str) -> DataFrame
     return series.listeners_playcount_fit(Tables(spark, data_dir).lastfm_track_stats)
 
 
+def run_playcount_fit_robust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend line with the smallest sum of absolute errors. The distinct points are written
+    once, since every round of the search reads them."""
+    path = f"{new_run_dir(spark, 'playcount_fit_robust')}/points"
+    robust_fit.loglog_counts(Tables(spark, data_dir).lastfm_track_stats).write.parquet(path)
+    return robust_fit.least_absolute_line(spark.read.parquet(path))
+
+
 def run_listeners_playcount_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.listeners_playcount_trend(Tables(spark, data_dir).lastfm_track_stats)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlab.plans.ingest import seeded_store
 from chartlab.schemas import ARTISTS, LASTFM_TRACK_STATS, SONGS, SONGS_BASE
 from chartlab.sources.tables import Tables, table_path
-from chartlab.streaming import jobs
+from chartlab.streaming import any_order, jobs
 
 
 def run_response_landing_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,13 @@ def run_chart_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return added_songs(store, Tables(spark, data_dir).songs)
 
 
+def run_chart_stream_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs added over a stream of pages in any order, ranked by their first entry."""
+    store = seeded_store(spark, data_dir, "chart_stream_any_order")
+    songs = any_order.stream_chart_ingest_any_order(store, table_path(data_dir, "chart_pages"), f"{store.root}/_checkpoint")
+    return songs.read().filter("streamed").select("song_id", "rank", "title", "artist_id", "artist")
+
+
 def added_songs(store, seed_songs: DataFrame) -> DataFrame:
     return (store.read("songs", SONGS_BASE).join(seed_songs.select("song_id"), "song_id", "left_anti")
             .join(store.read("artists", ARTISTS).select("artist_id", F.col("name").alias("artist")), "artist_id", "left")

@@ -31,7 +31,7 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     path = stream_path(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -39,7 +39,7 @@ def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
@@ -53,11 +53,11 @@ def land_responses(spark: SparkSession, sources: dict[str, str], out_path: str,
     arrive in a later batch; the file sink's log makes each batch land exactly once."""
     streams = None
     for source, path in sources.items():
-        s = _stream(spark, path, RESPONSES, max_files_per_trigger).select(
+        s = read_stream(spark, path, RESPONSES, max_files_per_trigger).select(
             F.lit(source).alias("source"), "response_id", "title", "artist", "fetched_at", "body")
         streams = s if streams is None else streams.unionByName(s)
     landed = streams.dropDuplicates(["source", "response_id"])
-    _run(landed.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
+    run_stream(landed.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
     return spark.read.parquet(out_path)
 
 
@@ -69,7 +69,7 @@ def stream_chart_ingest(store: TableStore, pages_path: str, checkpoint: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         ingest_entries(store, store.materialize(chart_entries(batch), f"stream_entries_{batch_id}"))
 
-    _run(_stream(spark, pages_path, CHART_PAGES, max_files_per_trigger).writeStream.foreachBatch(apply),
+    run_stream(read_stream(spark, pages_path, CHART_PAGES, max_files_per_trigger).writeStream.foreachBatch(apply),
          checkpoint)
 
 
@@ -83,7 +83,7 @@ def stream_track_enrich(store: TableStore, responses_path: str, checkpoint: str,
         enrich_tracks(store, store.materialize(load.chosen_track_responses(batch, latest=False),
                                               f"stream_tracks_{batch_id}"), clear_misses=False)
 
-    _run(_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
+    run_stream(read_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
          checkpoint)
 
 
@@ -96,5 +96,5 @@ def stream_stats_enrich(store: TableStore, responses_path: str, checkpoint: str,
         enrich_stats(store, store.materialize(load.chosen_stats_responses(batch, latest=False),
                                              f"stream_stats_{batch_id}"))
 
-    _run(_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
+    run_stream(read_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
          checkpoint)

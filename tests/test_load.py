@@ -13,7 +13,7 @@ from chartlab.operators import load
 from chartlab.plans import enrich, ingest
 from chartlab.session import checkpoint_root
 from chartlab.sources.store import TableStore
-from chartlab.streaming import jobs
+from chartlab.streaming import any_order, jobs
 
 
 def render(rows):
@@ -247,3 +247,23 @@ def test_a_tried_song_without_a_hit_loses_leftover_track_values(spark):
     out = load.apply_track_hits(songs, hits, albums, spark.createDataFrame([(1,)], columns)).orderBy("song_id").collect()
     assert tuple(out[0])[4:] == (None,) * 6
     assert out[1]["spotify_track_popularity"] == 60
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_stream_in_any_landing_order_equals_batch(spark, files_per_batch):
+    order = [4, 2, 3, 1]
+    folder = f"{checkpoint_root(spark)}/test-any-{uuid.uuid4().hex[:8]}"
+    store = chart_state(spark)
+    pages = dict(PAGES)
+    for i, page_id in enumerate(order):
+        pages_df(spark, [(page_id, pages[page_id])]).coalesce(1).write.mode("append").parquet(f"{folder}/pages")
+        if i in (1, 3):
+            songs = any_order.stream_chart_ingest_any_order(store, f"{folder}/pages", f"{folder}/checkpoint", files_per_batch)
+            ids = {(r.title, r.artist): r.song_id for r in songs.read().collect()}
+            if i == 1:
+                first_ids = ids
+    assert {(r.title, r.artist, r["rank"]) for r in songs.read().filter("streamed").collect()} == EXPECTED
+    assert first_ids.items() <= ids.items() and len(set(ids.values())) == len(ids)
+    assert [(r.song_id, r["rank"]) for r in songs.read().filter("not streamed").collect()] == [(10, 5)]
+    repeated = store.materialize(load.first_arrivals(ingest.chart_entries(pages_df(spark))), "repeated")
+    assert any_order.apply_first_entries(store, songs, repeated.drop("entries")) == 0
