@@ -29,6 +29,7 @@ MASKS = {
 }
 MIN_OVERLAP = 0.8                      # share of words that must agree; the masks are made for it
 MIN_STRETCH = 15                       # words of a passage that are reported without the rest
+MIN_WORDS = 8                          # passages below this don't make a longer document go
 BLOCK_SEEDS = 1_000_000                # seeds of test passages that one join holds in memory
 _SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -139,12 +140,17 @@ def _hits(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, masks:
             .filter("n_matched is not null"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a test passage; the others are unchanged."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a test passage; the others are unchanged.
+
+    Passages of fewer than ``min_words`` words, such as the answer "Yes", stand in ordinary texts
+    too. They count only where they make up the whole document."""
     bad = contaminated(docs, benchmark, id_col, text_col).select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("n_words").alias("_words")).distinct()
     return docs.join(bad, docs[id_col].eqNullSafe(bad["_id"])
-                     & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == bad["_hash"]), "left_anti")
+                     & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == bad["_hash"])
+                     & ((bad["_words"] >= min_words) | (F.size(plain_words(docs[text_col])) == bad["_words"])), "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,6 +145,17 @@ def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
             .mapInArrow(_links(radius), "a bigint, b bigint").filter("a != b"))
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """(id, print, text_hash, component_id) for every row."""
+    prints = written(docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                 fingerprint_column(text_col, shingle).alias("print")), "fingerprints")
+    distinct = written(prints.filter("id is not null").groupBy("print").agg(F.min("id").alias("id")), "distinct")
+    roots = connected_components(near_fingerprints(distinct, radius))
+    groups = (distinct.join(roots, distinct["id"] == roots["node"], "left")
+              .select("print", F.coalesce("root", "id").alias("component_id")))
+    return prints.join(groups, "print", "left")
+
+
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    shingle: int = 4, radius: int = 4) -> DataFrame:
     """(id, fingerprint, component_id) for every row: documents whose fingerprints differ in at
@@ -154,25 +165,22 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows are each returned. A row with a NULL id is returned with its fingerprint, takes the
     component of rows with the same fingerprint if there are any, else NULL, and makes no links.
     """
-    prints = written(docs.select(F.col(id_col).cast("bigint").alias("id"),
-                                 fingerprint_column(text_col, shingle).alias("print")), "fingerprints")
-    distinct = written(prints.filter("id is not null").groupBy("print").agg(F.min("id").alias("id")), "distinct")
-    roots = connected_components(near_fingerprints(distinct, radius))
-    groups = (distinct.join(roots, distinct["id"] == roots["node"], "left")
-              .select("print", F.coalesce("root", "id").alias("component_id")))
-    return (prints.join(groups, "print", "left")
-            .select(F.col("id").alias(id_col),
-                    F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
+    return _grouped(docs, id_col, text_col, shingle, radius).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
-    Repeated rows of it are merged too. Rows with a NULL id cannot be told apart and all stay."""
-    groups = simhash_groups(docs, id_col, text_col, shingle, radius)
-    keep = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.filter(F.col(id_col).isNull())).select(docs.columns))
+
+    If several rows have that id, one stays for each of their fingerprints: repeated rows are
+    merged, and unrelated texts under one id all stay. So do rows with a NULL id, which cannot be
+    told apart."""
+    groups = _grouped(docs, id_col, text_col, shingle, radius)
+    keep = (groups.filter("id = component_id").groupBy("id", "print").agg(F.min("text_hash").alias("text_hash"))
+            .select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")))
+    kept = docs.join(keep, (docs[id_col] == keep["_id"]) & (F.xxhash64(docs[text_col]) == keep["_hash"]), "left_semi")
+    return kept.dropDuplicates([id_col, text_col]).unionByName(docs.filter(F.col(id_col).isNull())).select(docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,14 @@ def test_simhash_groups(rows, docs, empty):
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == sorted(set(root.values()))
 
 
+def test_unrelated_texts_under_one_id_both_stay(spark):
+    rng = random.Random(21)
+    first, second, other = (_prose(rng, 90) for _ in range(3))
+    table = _table(spark, [(5, first, "", ""), (5, second, "", ""), (5, first, "", ""), (7, second, "", ""), (9, other, "", ""), (3, None, "", "")])
+    kept = Counter((r.doc_id, r.text) for r in simhash.drop_near_duplicates(table).collect())
+    assert kept == Counter([(5, first), (5, second), (9, other), (3, None)])
+
+
 @pytest.mark.parametrize("frequent", [1 / 4000, 0.0])
 def test_repeated_passages(rows, docs, empty, monkeypatch, frequent):
     monkeypatch.setattr(substring_dedup, "FREQUENT_SHARE", frequent)
@@ -233,6 +241,13 @@ def test_contaminated_documents(spark, docs, empty, block_seeds):
     assert decontaminate.drop_contaminated(empty, benchmark).columns == empty.columns
 
 
+def test_short_passages_only_make_whole_documents_go(spark):
+    texts = ["yes I agree with that", "he said yes", "Yes.", "no", "one two three four five six seven eight and more", None]
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "one two three four five six seven eight")], "item_id bigint, text string")
+    kept = decontaminate.drop_contaminated(_table(spark, [(i, t, "", "") for i, t in enumerate(texts)]), benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 5]
+
+
 def test_quoted_parts_and_shifted_copies_are_contaminated(spark):
     words = [f"w{i}" for i in range(59)]
     short = [f"s{i}" for i in range(16)]
