@@ -10,6 +10,8 @@ so each stage is evaluated once per row.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +30,19 @@ TRACK_FIELDS = ("spotify_track_id", "spotify_track_popularity", "spotify_duratio
 def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_v") -> DataFrame:
     """Adds ``out``: the body as a VARIANT, or NULL unless it is one complete JSON value.
 
-    The JSON parser stops after the first value and ignores what follows. So the body is parsed
-    as the only element of an array and as the only member of an object: text that could end
-    the one early breaks the other. An object that repeats a key has no clear meaning and
-    counts as invalid.
+    The JSON parser stops after the first value and ignores what follows. So the body is parsed as
+    the first element of an array whose second is a random mark. Only if the mark comes second is
+    the body complete and alone, since no body can hold a mark drawn later. An object that repeats a
+    key has no clear meaning and counts as invalid.
     """
-    b = F.col(body)
+    mark = uuid.uuid4().hex
     staged = df.withColumns({
-        "_inside": F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}"))),
-        "_alone": F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull(),
+        "_marked": F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{mark}"]'))),
         "_first": F.substring(F.expr(f"trim(LEADING {_JSON_WS} FROM `{body}`)"), 1, 1),
     })
-    value = F.variant_get(F.col("_inside"), "$.v", "variant")
-    return staged.withColumn(out, F.when(F.col("_alone") & F.col("_inside").isNotNull(), value)).withColumn(
-        "_is_object", F.col(out).isNotNull() & (F.col("_first") == "{")).drop("_inside", "_alone", "_first")
+    alone = F.try_variant_get("_marked", "$[1]", "string") == mark
+    return staged.withColumn(out, F.when(alone, F.variant_get("_marked", "$[0]", "variant"))).withColumn(
+        "_is_object", F.col(out).isNotNull() & (F.col("_first") == "{")).drop("_marked", "_first")
 
 
 def _get(v: str | Column, path: str) -> Column:

@@ -91,6 +91,25 @@ def test_resume_after_artist_write(spark):
     assert store.read("artists").count() == 4
 
 
+def test_candidates_and_artist_ids(spark):
+    store = chart_state(spark)
+    songs, artists = store.read("songs"), store.read("artists")
+    candidates = load.new_song_candidates(ingest.chart_entries(pages_df(spark)), songs, artists)
+    assert {(r.title, r.artist, r["rank"], r.page_id, r.row_pos, r.entries) for r in candidates.collect()} == {
+        ("New1", "Bob", 2, 1, 2, 2), ("New2", "Dee", 3, 1, 3, 2), ("New3", "Eve", 1, 2, 1, 1),
+        ("Solo", "Ann", 3, 2, 3, 2), ("Late", "Dee", 5, 4, 2, 1)}
+    ids = load.artist_get_or_create(candidates, artists).collect()
+    assert {tuple(r) for r in ids} == {("Ann", 1, False), ("Bob", 2, False), ("Dee", 3, True), ("Eve", 4, True)}
+
+
+def test_album_ids_follow_the_first_song(spark):
+    albums = spark.createDataFrame([(5, "x", "kept"), (4, "x", "older"), (1, None, "no id")], schemas.ALBUMS)
+    hits = spark.createDataFrame([(9, "x", "renamed"), (3, "a", "A"), (7, "a", "A later"), (2, "b", "B"), (1, None, "none")],
+                                 "song_id long, spotify_album_id string, album_name string")
+    got = {tuple(r) for r in load.album_get_or_create(hits, albums).collect()}
+    assert got == {(4, "x", "older", False), (6, "b", "B", True), (7, "a", "A", True)}
+
+
 def test_stream_equals_batch(spark):
     store = chart_state(spark)
     landing = f"{store.root}/landing"
