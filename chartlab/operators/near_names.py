@@ -52,6 +52,8 @@ def near_names(names: DataFrame, max_edits: int = 2) -> DataFrame:
     keys = distinct.filter(length <= WHOLE_LENGTH + max_edits).select("name", F.explode(whole).alias("key")).unionByName(
         distinct.filter(length > WHOLE_LENGTH).select("name", F.explode(ends).alias("key")))
     hashed = keys.select("name", F.xxhash64("key.kind", "key.text").alias("key"))
-    pairs = hashed.withColumnRenamed("name", "name_a").join(hashed.withColumnRenamed("name", "name_b"), "key").filter(
+    # Spark expects the keys to be as small as the names, and would broadcast them. Both sides are
+    # shuffled instead.
+    pairs = hashed.withColumnRenamed("name", "name_a").hint("merge").join(hashed.withColumnRenamed("name", "name_b"), "key").filter(
         F.col("name_a") < F.col("name_b")).withColumn("edits", F.levenshtein("name_a", "name_b", max_edits))
     return pairs.filter(F.col("edits") >= 1).select("name_a", "name_b", "edits").distinct()
