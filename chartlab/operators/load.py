@@ -131,6 +131,19 @@ def _chosen(decoded: DataFrame, value: str, latest: bool) -> DataFrame:
             .groupBy("title", "artist").agg(F.min_by(value, "response_id").alias(value)))
 
 
+def asked_for(responses: DataFrame, pending: DataFrame, most_keys: int = 1_000_000) -> DataFrame:
+    """The responses to the request keys (title, artist) of ``pending`` songs, to be decoded.
+
+    Hashes of the keys, 8 bytes each, go to where the responses are read, so bodies are not
+    shuffled. Two keys that share a hash let a response too many through, which the later join on the
+    keys themselves drops. With more than ``most_keys`` songs pending, all responses are decoded.
+    """
+    key = F.xxhash64("title", "artist")
+    if pending.limit(most_keys + 1).count() > most_keys:
+        return responses
+    return responses.join(F.broadcast(pending.select(key.alias("_key"))), key == F.col("_key"), "left_semi")
+
+
 def chosen_track_responses(responses: DataFrame, latest: bool = True) -> DataFrame:
     """(title, artist, t) per exact request key: the decoded latest response (NULL t for a
     miss), or with ``latest=False`` the earliest response that is a hit."""

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.operators import load
-from chartlab.plans.enrich import enrich_stats, enrich_tracks
+from chartlab.plans.enrich import enrich_stats, enrich_tracks, stats_responses_for, track_responses_for
 from chartlab.plans.ingest import chart_entries, ingest_entries
 from chartlab.schemas import CHART_PAGES, RESPONSES
 from chartlab.sources.store import TableStore
@@ -80,7 +79,7 @@ def stream_track_enrich(store: TableStore, responses_path: str, checkpoint: str,
     spark = store.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        enrich_tracks(store, store.materialize(load.chosen_track_responses(batch, latest=False),
+        enrich_tracks(store, store.materialize(track_responses_for(store, batch, latest=False),
                                               f"stream_tracks_{batch_id}"), clear_misses=False)
 
     run_stream(read_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),
@@ -93,7 +92,7 @@ def stream_stats_enrich(store: TableStore, responses_path: str, checkpoint: str,
     spark = store.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        enrich_stats(store, store.materialize(load.chosen_stats_responses(batch, latest=False),
+        enrich_stats(store, store.materialize(stats_responses_for(store, batch, latest=False),
                                              f"stream_stats_{batch_id}"))
 
     run_stream(read_stream(spark, responses_path, RESPONSES, max_files_per_trigger).writeStream.foreachBatch(apply),

@@ -172,6 +172,20 @@ def test_track_enrich_latest_response(spark):
     assert sorted(tuple(r) for r in store.read("songs").collect()) == before
 
 
+def test_only_responses_of_pending_songs_are_decoded(spark):
+    responses = responses_df(spark, TRACK_RESPONSES + [(90, "Elsewhere", "Ann", "{}"), (91, None, "Ann", "{}")])
+    store = enrich_state(spark)
+    pending = load.pending_track_lookups(store.read("songs"), store.read("artists"))
+    keys = {(r.title, r.artist) for r in pending.collect()}
+    asked = sorted(r.response_id for r in load.asked_for(responses, pending).collect())
+    assert asked == sorted(i for i, title, artist, _ in TRACK_RESPONSES if (title, artist) in keys)
+    assert load.asked_for(responses, pending, most_keys=1).count() == responses.count()
+    other = enrich_state(spark)
+    assert enrich.enrich_tracks(store, enrich.track_responses_for(store, responses)) == (
+        enrich.enrich_tracks(other, load.chosen_track_responses(responses)))
+    assert songs_by_id(store) == songs_by_id(other)
+
+
 def test_capped_track_runs_equal_one_run(spark):
     one = enrich_state(spark)
     enrich.enrich_tracks(one, load.chosen_track_responses(responses_df(spark, TRACK_RESPONSES)))
