@@ -5,8 +5,8 @@ rule is right always, so instead of demanding that all pass, expectation-maximis
 estimates from the votes alone how often each rule votes either way on good and on bad
 documents. Bayes' rule then gives every document a probability of being good.
 
-Spark counts how often each combination of votes occurs; there are at most 3**5 = 243 of
-them, whatever the number of documents, and the estimation runs over those counts.
+Spark counts how often each combination of votes occurs; there are at most 3**7 = 2187
+of them, whatever the number of documents, and the estimation runs over those counts.
 """
 
 from __future__ import annotations
@@ -19,16 +19,23 @@ from pyspark.sql import functions as F
 from chartlab.llm.tables import documents, let, words, written
 
 # What each rule measures, the value up to which it votes good, and from which it votes bad.
+# A measure that is NULL makes the rule abstain: a text none of whose lines ends a sentence may be
+# in a script without such marks.
 RULES = {
     "symbols": (lambda s: s.n_symbols / s.n_words, 0.05, 0.2),
+    "plain_words": (lambda s: s.n_bare_words / s.n_words, 0.1, 0.2),
+    "word_length": (lambda s: s.word_chars / s.n_words, 7.0, 7.5),
+    "line_ends": (lambda s: 1 - F.nullif(s.n_ended_lines, F.lit(0.0)) / s.n_lines, 0.1, 0.25),
     "shouting": (lambda s: s.n_capitals / s.word_chars, 0.2, 0.5),
     "repeated_words": (lambda s: s.n_repeat_words / s.n_words, 0.2, 0.4),
-    "repeated_lines": (lambda s: s.n_dup_lines / s.n_lines, 0.3, 0.6),
-    "word_length": (lambda s: F.abs(s.word_chars / s.n_words - 6), 3.5, 7.0),
+    "repeated_lines": (lambda s: s.n_dup_lines / s.n_lines, 0.2, 0.3),
 }
 MIN_WORDS = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-              "n_lines", "n_capitals")
+              "n_lines", "n_capitals", "n_bare_words", "n_ended_lines")
+_SPACE = r"\x20\x09-\x0D"
+BARE_WORD = rf"(?<![^{_SPACE}])[^\p{{L}}{_SPACE}]++(?![^{_SPACE}])"            # no letter in it
+ENDED_LINE = r"[.!?…。][\"'”’)\]]*+[\x20\x09\x0B-\x0D]*+(?:\n|\z)"       # ends with a sentence
 
 
 class _Fields:
@@ -80,7 +87,8 @@ def text_statistics(text: Column) -> Column:
         v.cast("bigint").alias(name) for name, v in zip(STATISTICS, (
             x["words"]["n"], x["words"]["chars"], F.regexp_count(text, F.lit("[#*$%&|<>]")),
             x["lines"]["dup"], x["words"]["rep"], x["lines"]["n"],
-            F.regexp_count(text, F.lit("\\p{Lu}"))))]))
+            F.regexp_count(text, F.lit("\\p{Lu}")), F.regexp_count(text, F.lit(BARE_WORD)),
+            F.regexp_count(text, F.lit(ENDED_LINE))))]))
 
 
 def failed_outright(statistics: Column) -> Column:
@@ -157,11 +165,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, unchanged."""
-    measured = written(docs.select(text_statistics(F.col(text_col)).alias("statistics")), "statistics")
-    model = vote_model(measured)
-    return docs.filter(let(text_statistics(F.col(text_col)), lambda s: ~failed_outright(s)
-                           & (quality_probability(s, model) >= threshold)))
+    """The rows of ``docs`` that the rules keep, unchanged. NULL, empty and short texts go.
+
+    Rows that don't fail outright are written with their statistics, which are thus computed once.
+    """
+    measured = written(docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"),
+                                   text_statistics(F.col(text_col)).alias("statistics"))
+                       .filter(~failed_outright(F.col("statistics"))), "statistics")
+    good = quality_probability(F.col("statistics"), vote_model(measured)) >= threshold
+    return measured.filter(good).select("row.*")
 
 
 def run_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

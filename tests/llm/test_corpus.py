@@ -113,6 +113,38 @@ def test_quality_rules_keep_prose_and_reject_noise(spark, docs, empty):
     assert quality_rules.keep_good(empty).columns == empty.columns
 
 
+def test_text_statistics_equal_a_count_in_python(spark, rows):
+    # Made-up texts: odd spaces, lines without words, words without letters, many ways to end a line.
+    odd = ["One two.\nThree | four \"five.\" \r\n\n12 -- x1 (six.)\n| |\n", "a.b ... \u00e9\u00c9 5.\t", "\u00a0 . \x0b!", "Ends here?",
+           "A B c\nA B c\n \nno end\nA B c d."]
+    texts = [t for _, t, *_ in rows] + odd
+    table = _table(spark, [(i, t, "", "") for i, t in enumerate(texts)])
+    got = table.select("doc_id", quality_rules.text_statistics(F.col("text")).alias("s")).select("doc_id", "s.*").collect()
+    for row in got:
+        text = texts[row.doc_id] or ""
+        tokens = WORD.findall(text)
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        windows = list(zip(tokens, tokens[1:], tokens[2:]))
+        times = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if times[w] > 1 for k in range(3)}
+        ended = [line for line in text.split("\n") if re.search("[.!?\u2026\u3002][\"'\u201d\u2019)\\]]*$", line.rstrip(" \t\r\x0b\x0c"))]
+        assert tuple(row)[1:] == (
+            len(tokens), sum(map(len, tokens)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated),
+            len(lines), sum(c.isupper() for c in text), sum(not any(c.isalpha() for c in t) for t in tokens), len(ended)), text[:80]
+
+
+def test_fitted_votes_beat_every_single_rule():
+    rng = random.Random(1)
+    # Five rules that are each wrong now and then, and two that never object.
+    good = [i % 5 > 0 for i in range(4000)]
+    votes = [tuple(-1 if rng.random() < (0.04 if g else 0.6) else 1 for _ in range(5)) + (1, 1) for g in good]
+    prior, weights = quality_rules.fit_votes(sorted(Counter(votes).items()))
+    fitted = [prior + sum(w[v] for w, v in zip(weights, vote)) >= 0 for vote in votes]
+    right = sum(f == g for f, g in zip(fitted, good))
+    others = [[-1 not in vote for vote in votes]] + [[vote[k] > 0 for vote in votes] for k in range(5)]
+    assert right > 3800 > 3600 > max(sum(o == g for o, g in zip(other, good)) for other in others)
+
+
 def test_language_model_probabilities(spark, rows, docs, empty):
     train = F.pmod("doc_id", F.lit(3)) != 0
     split = [[*re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode()), b" "] for _, t, _, _ in rows]
