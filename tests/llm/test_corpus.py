@@ -220,6 +220,26 @@ def test_languages_of_copies_and_long_texts_have_samples(spark):
     assert all(r.lang_pred == ["one", "two", "three"][r.doc_id % 3] for r in found)
 
 
+def test_phrases_are_longest_matches_and_tables_stay_small():
+    rng = random.Random(6)
+    # Made-up samples: two small alphabets, one of thousands of characters.
+    signs = [chr(0x4e00 + i) for i in range(4000)]
+    samples = {"one": _prose(rng, 400), "two": _prose(rng, 400, "efghijkl"), "many": "".join(rng.choices([*signs, " "], k=20_000))}
+    texts = [_prose(rng, 50)[:language_id.PIECE], samples["many"][50:90] + "abc", "zz", "a", samples["two"][:200]]
+    parser = language_id.Parser(samples)
+
+    def phrases(text, sample):
+        count, start = 0, 0
+        for end in range(1, len(text) + 1):
+            if text[start:end] not in sample:
+                count, start = count + 1, end - (text[end - 1] in sample)
+        return count
+
+    want = [[(phrases(t, samples[lang]) + 1) * math.log(len(samples[lang]) + 2) for lang in parser.languages] for t in texts]
+    assert np.allclose(parser.phrases(texts), want)
+    assert sum(a.table.nbytes for a in parser.automata) < 100_000_000
+
+
 def test_license_scan(spark, docs, empty):
     texts = ["x. Released under the MIT License! Released under the mit license", "a\nLicensed under the GNU General Public License, version 3.",
              "under the", None, "CC BY-NC", "Redistribution and use in source and binary forms, with or without changes"]
