@@ -86,7 +86,8 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     """(id, score) for every row of ``docs``: the probability that its label is 1.
 
     ``labelled`` has ids and labels to learn from; NULLs in either are left out. At most
-    ``sample_docs`` of them are used, picked by a hash of the id. NULL and empty texts score by
+    ``sample_docs`` of them are used, picked by a hash of the id. Of several texts under one id, the
+    first by alphabet is learned from. NULL and empty texts score by
     the learned constant alone, and so does everything when there are no labels (0.5).
     """
     ship(__name__)
@@ -94,8 +95,8 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
               .filter("_id is not null and _label in (0, 1)")
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_docs))
     rows = (docs.select(F.col(id_col).alias("_key"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(chosen), F.col("_key") == F.col("_id")).limit(2 * sample_docs)
-            .select("_id", "_text", "_label").collect())
+            .join(F.broadcast(chosen), F.col("_key") == F.col("_id"))
+            .groupBy("_id", "_label").agg(F.min("_text").alias("_text")).collect())
     rows.sort(key=lambda r: (r["_id"], r["_text"] or "", r["_label"]))
     if rows:
         weights = train([r["_text"] for r in rows], [r["_label"] for r in rows])

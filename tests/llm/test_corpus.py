@@ -207,6 +207,17 @@ def test_classifier_and_language_on_held_out_texts(spark, docs, empty):
     assert language_id.detect_languages(empty, empty).count() == 0
 
 
+def test_classifier_learns_alike_from_repeated_ids(spark):
+    rng = random.Random(12)
+    texts = [(i % 20, _prose(rng, 40, ["abcdefgh", "ijklmnop"][i % 2]), "", "") for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)] * 2, "doc_id bigint, quality int")
+    first = quality_classifier.quality_scores(_table(spark, texts), labels, sample_docs=10).collect()
+    rows = _table(spark, texts[::-1]).repartition(5)
+    again = quality_classifier.quality_scores(rows, labels, sample_docs=10).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert len(first) == len(texts)
+
+
 def test_languages_of_copies_and_long_texts_have_samples(spark):
     rng = random.Random(10)
     letters = ["abcdefgh", "ijklmnop", "qrstuvwx"]
