@@ -47,6 +47,24 @@ def test_store_versions(spark):
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(3, "c", 1), (4, "d", None)]
 
 
+def test_updates_take_the_place_of_rows_with_their_id(spark):
+    store, schema = _store(spark), "k bigint, v string"
+    store.write("t", spark.createDataFrame([(1, "a"), (2, "b")], schema))
+    for v in "cd":
+        store.write("t", spark.createDataFrame([(2, v)], schema), mode="update")
+    assert sorted(tuple(r) for r in store.read("t", schema).collect()) == [(1, "a"), (2, "d")]
+    store.write("t", store.read("t"), mode="replace")
+    assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "d")]
+
+
+def test_staged_folders_are_committed_one_by_one(spark):
+    store = _store(spark)
+    folders = store.stage(spark.createDataFrame([(1, 7), (2, 8)], "k bigint, part int"), "part", "parts")
+    assert store.read("t") is None
+    assert store.publish("t", f"{folders}8") and not store.publish("t", f"{folders}9")
+    assert [tuple(r) for r in store.read("t").collect()] == [(2,)]
+
+
 def test_uncommitted_version_is_ignored(spark):
     store = _store(spark)
     store.write("t", spark.createDataFrame([(1,)], "k bigint"))

@@ -82,6 +82,17 @@ def test_capped_runs_converge(spark):
     assert len(names) == len(set(names))
 
 
+def jobs_of(spark, work):
+    """How many Spark jobs ``work`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def test_resume_after_artist_write(spark):
     store = chart_state(spark)
     entries = ingest.chart_entries(pages_df(spark))
@@ -195,6 +206,19 @@ def test_capped_track_runs_equal_one_run(spark):
     assert songs_by_id(capped) == songs_by_id(one)
 
 
+def test_a_capped_track_run_writes_its_own_songs_only(spark):
+    chosen = load.chosen_track_responses(responses_df(spark, TRACK_RESPONSES)).localCheckpoint()
+    store = enrich_state(spark)
+    many = jobs_of(spark, lambda: enrich.capped_track_runs(store, chosen, 1))
+    one = jobs_of(spark, lambda: enrich.capped_track_runs(enrich_state(spark), chosen, 100))
+    assert many <= one + 4
+    kinds = [kind for _, kind, _ in store.versions("songs")]
+    assert kinds == ["update"] * 3 + ["replace"]
+    assert [spark.read.parquet(path).count() for _, _, path in store.versions("songs")[:3]] == [1, 1, 1]
+    # A restarted loop finds nothing to do and keeps the log.
+    assert enrich.capped_track_runs(store, chosen, 1).count() == 3
+
+
 def test_track_stream_takes_earliest_hit(spark):
     store = enrich_state(spark)
     landing = f"{store.root}/landing"
