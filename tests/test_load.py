@@ -93,6 +93,23 @@ def jobs_of(spark, work):
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def test_batches_equal_single_capped_runs(spark):
+    entries = ingest.chart_entries(pages_df(spark))
+    store, single = chart_state(spark), chart_state(spark)
+    log = list(ingest.ingest_in_batches(store, entries, 3))
+    runs = [ingest.ingest_entries(single, entries, 3) for _ in log]
+    assert log == [(run.songs_added, run.artists_added) for run in runs]
+    for table in ("songs", "artists"):
+        assert sorted(store.read(table).collect()) == sorted(single.read(table).collect())
+    assert len(store.versions("songs")) == len(log)
+
+
+def test_more_ingestion_runs_take_no_more_jobs(spark):
+    entries = ingest.chart_entries(pages_df(spark)).localCheckpoint()
+    many, one = (jobs_of(spark, lambda n=n: ingest.ingest_until_done(chart_state(spark), entries, n)) for n in (1, 100))
+    assert many <= one + 4
+
+
 def test_resume_after_artist_write(spark):
     store = chart_state(spark)
     entries = ingest.chart_entries(pages_df(spark))
