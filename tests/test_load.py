@@ -292,6 +292,12 @@ def test_stats_stream_and_capped(spark):
     assert stats_rows(capped) == [(2, 1, 0, 0), (3, 2, 9, 9), (4, 2, 1, 2)]
 
 
+def test_more_statistics_runs_take_no_more_jobs(spark):
+    chosen = load.chosen_stats_responses(responses_df(spark, STATS_RESPONSES)).localCheckpoint()
+    many, one = (jobs_of(spark, lambda n=n: enrich.capped_stats_runs(stats_state(spark), chosen, n)) for n in (1, 100))
+    assert many <= one + 4
+
+
 def test_landing_dedupes_across_batches(spark):
     store = stats_state(spark)
     rows = STATS_RESPONSES + [STATS_RESPONSES[0], STATS_RESPONSES[3]]
