@@ -171,3 +171,10 @@ def test_a_stray_quote_in_a_tag_does_not_swallow_text():
     html = ('<div class="o-chart-results-list-row-container"><span class="c-label" data-a=5">3</span>'
             '<div><h3 title="a > b">Song</h3><span class="c-label">Ann</span></div></div>')
     assert [r[1:4] for r in parse_chart_rows(html)] == [("3", "Song", ["Ann"])]
+
+
+def test_pages_reach_python_in_small_batches_whatever_the_arrow_setting(spark):
+    rows = chart_rows(_pages(spark, {1: ODD_ROWS, 2: None}))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan and "ArrowEval" not in plan
+    assert sorted(r.page_id for r in rows.filter("row_pos = 0").collect()) == [1, 2]
