@@ -9,7 +9,8 @@ of strings, whatever the size of the corpus.
 
 Passages that very many documents share would make their minimisers' buckets large, so
 minimisers are counted first. Windows of frequent ones, of which there can only be few, travel
-alone as digests of 16 bytes and are dealt out by that digest instead.
+alone as digests of 16 bytes and are dealt out by that digest instead. Documents read together
+are compared first and send one digest for all their copies of a window.
 """
 
 from __future__ import annotations
@@ -71,40 +72,66 @@ def _minimisers(window: int):
     return count
 
 
+def _runs(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(doc, start, n) of the runs of consecutive windows in a list of windows in reading order."""
+    begins = np.ones(len(docs), bool)
+    begins[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1] + 1)
+    first = np.flatnonzero(begins)
+    return docs[first], starts[first], np.diff(np.append(first, len(docs)))
+
+
 def _pack(window: int, frequent: np.ndarray, buckets: int):
-    """Per batch of documents and bucket, one row with all strings bound for the bucket."""
+    """Per batch of documents and bucket, one row with all strings bound for the bucket: the key of
+    the document, the first window, the number of windows and the words.
+
+    Windows that travel alone have the complement of their position as start and a digest as text.
+    Those found twice or more in the batch are settled: one of each goes out, with 0 windows to tell
+    about, and so do the runs that they form, without text."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                bucket, doc, start, texts = [], [], [], []
-                for d, (text, key) in enumerate(zip(batch.column("text").to_pylist(), batch.column("key").to_pylist())):
+                bucket, doc, start, size, texts = [], [], [], [], []
+                alone_doc, alone_start, digests = [], [], []
+                for text, key in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist()):
                     words = text.split() if text else []
                     if len(words) < window:
                         continue
                     low, first, n = super_strings(words, window)
                     alone = np.isin(low, frequent)
-                    for s, e in zip(first[~alone].tolist(), (first + n)[~alone].tolist()):
-                        texts.append(b" ".join(words[s:e + window - 1]))
                     one = [s for f, c in zip(first[alone].tolist(), n[alone].tolist()) for s in range(f, f + c)]
-                    digests = [hashlib.blake2b(b" ".join(words[s:s + window]), digest_size=16).digest() for s in one]
-                    texts += digests
-                    spread = np.frombuffer(b"".join(digests), np.uint64)[::2]
-                    bucket += [_mix(low[~alone].view(np.uint64)) % np.uint64(buckets), spread % np.uint64(buckets)]
-                    start += [first[~alone], ~np.array(one, np.int64)]
-                    doc.append(np.full(len(low) - alone.sum() + len(one), key))
+                    digests += [hashlib.blake2b(b" ".join(words[s:s + window]), digest_size=16).digest() for s in one]
+                    alone_doc += [key] * len(one)
+                    alone_start += one
+                    low, first, n = low[~alone], first[~alone], n[~alone]
+                    texts += [b" ".join(words[s:e + window - 1]) for s, e in zip(first.tolist(), (first + n).tolist())]
+                    bucket.append(_mix(low.view(np.uint64)) % np.uint64(buckets))
+                    doc.append(np.full(len(low), key))
+                    start.append(first)
+                    size.append(n)
+                if digests:
+                    keys, places = np.array(alone_doc, np.int64), np.array(alone_start, np.int64)
+                    pairs = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+                    _, one, back, n = np.unique(pairs, axis=0, return_index=True, return_inverse=True, return_counts=True)
+                    again = n[back.ravel()] > 1
+                    run_doc, run_start, run_size = _runs(keys[again], places[again])
+                    texts += [digests[i] for i in one.tolist()] + [None] * len(run_doc)
+                    bucket += [pairs[one, 0] % np.uint64(buckets), _mix(run_doc.view(np.uint64)) % np.uint64(buckets)]
+                    doc += [keys[one], run_doc]
+                    start += [~places[one], run_start]
+                    size += [n == 1, run_size]
                 if not texts:
                     continue
-                bucket, doc, start = (np.concatenate(x).astype(np.int64) for x in (bucket, doc, start))
+                bucket, doc, start, size = (np.concatenate(x).astype(np.int64) for x in (bucket, doc, start, size))
                 order = np.argsort(bucket, kind="stable")
-                bucket, doc, start = bucket[order], doc[order], start[order]
+                bucket, doc, start, size = bucket[order], doc[order], start[order], size[order]
                 edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket)).tolist()
                 order = order.tolist()
                 packed = []
                 for s, e in zip(edges, edges[1:]):
                     column = pa.array([texts[i] for i in order[s:e]], pa.binary())
                     out = pa.BufferOutputStream()
-                    table = pa.table({"doc": doc[s:e], "start": start[s:e], "text": column})
+                    table = pa.table({"doc": doc[s:e], "start": start[s:e], "n": size[s:e], "text": column})
                     with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as w:
                         w.write_table(table)
                     packed.append(out.getvalue().to_pybytes())
@@ -120,18 +147,28 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return n[back.ravel()] > 1
 
 
-def repeated_windows(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], window: int) -> pd.DataFrame:
-    """(key, start, n) runs of windows of one bucket that occur more than once in it. A negative
-    start, the complement of the position, marks a digest of a single window."""
-    out = []
-    alone = starts < 0
+def repeated_windows(strings: pa.Table, window: int) -> pd.DataFrame:
+    """(key, start, n) runs of windows that occur more than once in a bucket of strings, as packed
+    by ``_pack``."""
+    docs, starts, n = (strings[c].to_numpy() for c in ("doc", "start", "n"))
+    settled, alone = strings["text"].is_null().to_numpy(), starts < 0
+    out = [(docs[settled], starts[settled], n[settled])]
     if alone.any():
-        digests = np.frombuffer(b"".join(t for t, a in zip(texts, alone) if a), np.dtype("V16"))
-        again = _repeated(digests.view(np.uint64).reshape(-1, 2))
-        out.append((docs[alone][again], ~starts[alone][again], np.ones(again.sum(), np.int64)))
-    split = [t.split() for t, a in zip(texts, alone) if not a]
-    if split:
-        docs, starts = docs[~alone], starts[~alone]
+        digests = b"".join(strings["text"].filter(pa.array(alone)).to_pylist())
+        again = np.flatnonzero(alone)[_repeated(np.frombuffer(digests, np.uint64).reshape(-1, 2))]
+        again = again[n[again] > 0]
+        out.append((docs[again], ~starts[again], n[again]))
+    rest = ~alone & ~settled
+    if rest.any():
+        docs, starts, n = docs[rest], starts[rest], n[rest]
+        # All windows of equal strings are repeated. Only different strings are compared by window.
+        coded = strings["text"].filter(pa.array(rest)).combine_chunks().dictionary_encode()
+        which = coded.indices.to_numpy()
+        _, one, times = np.unique(which, return_index=True, return_counts=True)
+        copied = times[which] > 1
+        out.append((docs[copied], starts[copied], n[copied]))
+        docs, starts = docs[one], starts[one]
+        split = [t.split() for t in coded.dictionary.to_pylist()]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(crc32, chain.from_iterable(split)), np.uint64, sizes.sum())
         inside = np.ones(len(words), bool)
@@ -160,12 +197,10 @@ def repeated_windows(docs: np.ndarray, starts: np.ndarray, texts: list[bytes], w
                 again[rows] = _repeated(windows.view(np.dtype((np.void, 4 * window))).ravel())
             at = at[again]
             owner = np.searchsorted(begins, at, side="right") - 1
-            first = np.flatnonzero(np.diff(at, prepend=-2) != 1) if len(at) else np.empty(0, np.int64)
-            first = np.union1d(first, np.flatnonzero(np.diff(owner, prepend=-1))) if len(at) else first
-            n = np.diff(np.append(first, len(at)))
-            out.append((docs[owner[first]], starts[owner[first]] + at[first] - begins[owner[first]], n))
-    columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 3
-    return pd.DataFrame(dict(zip(("key", "start", "n"), columns)))
+            at, owner = at[times[owner] == 1], owner[times[owner] == 1]
+            owner, first, n = _runs(owner, at - begins[owner])
+            out.append((docs[owner], starts[owner] + first, n))
+    return pd.DataFrame(dict(zip(("key", "start", "n"), (np.concatenate(c) for c in zip(*out)))))
 
 
 def _count(window: int):
@@ -173,8 +208,7 @@ def _count(window: int):
         now, held = None, []
 
         def finish():
-            table = pa.concat_tables([pa.ipc.open_stream(p).read_all() for p in held])
-            return repeated_windows(table["doc"].to_numpy(), table["start"].to_numpy(), table["text"].to_pylist(), window)
+            return repeated_windows(pa.concat_tables([pa.ipc.open_stream(p).read_all() for p in held]), window)
 
         for batch in batches:   # sorted by bucket
             for bucket, packed in zip(batch["bucket"], batch["packed"]):

@@ -12,6 +12,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -100,6 +102,18 @@ def test_repeated_passages(rows, docs, empty, monkeypatch, frequent):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_copies_of_a_frequent_passage_give_one_row_per_document():
+    rng = random.Random(8)
+    passage = _prose(rng, 120)
+    table = pa.table({"text": pa.array([passage.encode()] * 300, pa.binary()), "key": range(300)})
+    frequent = substring_dedup.super_strings(passage.encode().split(), 35)[0]
+    packed = [b.to_pandas() for half in (table[:150], table[150:])
+              for b in substring_dedup._pack(35, frequent, 1)(half.to_batches())]
+    found = pd.concat(substring_dedup._count(35)(packed))
+    assert len(found) == 300 and set(found.key) == set(range(300))
+    assert set(zip(found.start, found.n)) == {(0, len(passage.split()) - 34)}
+
+
 def test_quality_rules_keep_prose_and_reject_noise(spark, docs, empty):
     rng = random.Random(5)
     good = [(i, _prose(rng, 80), "aa", "s") for i in range(80)]
